@@ -254,6 +254,13 @@ def contributions_by_user(logins: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+def contributions_json(nested: DataFrame) -> DataFrame:
+    """Each login's contribution list as one JSON array; nulls are written."""
+    return nested.select(
+        "login", F.to_json(F.col("contributions"), {"ignoreNullFields": "false"}).alias("json")
+    )
+
+
 def project_catalog(projects: DataFrame, repositories: DataFrame) -> DataFrame:
     """Every project with its stored rows; a project without any gets one padded row."""
     pairs = project_repo_names(projects).join(repositories, "repo_name").select(

@@ -170,7 +170,7 @@ DELIVERY_STATES = _struct(
     ("attempts", IntegerType()),
 )
 
-TEMPLATES = _struct(("id", LongType()), ("template", StringType()))
+TEMPLATES = _struct(("id", StringType()), ("template", StringType()))
 
 READ_RECEIPTS = _struct(("user_id", StringType()), ("notification_id", LongType()))
 
