@@ -96,15 +96,8 @@ def account_contracts(accounts: DataFrame, unseen: DataFrame, contracts: DataFra
         contracts.filter(F.col("chain_id").isNotNull()).select(*CONTRACT_FIELDS, F.lit(False).alias("is_new"))
     )
     return accounts.join(
-        rows.withColumnRenamed("deployer_address", "account"), ["account", "chain_id"], "left"
-    ).select(
-        "account",
-        "chain_id",
-        "address",
-        F.when(F.col("address").isNotNull(), F.col("account")).alias("deployer_address"),
-        "timestamp",
-        "is_new",
-    )
+        rows.withColumn("account", F.col("deployer_address")), ["account", "chain_id"], "left"
+    ).select("account", "chain_id", "address", "deployer_address", "timestamp", "is_new")
 
 
 def contracts_by_account(rows: DataFrame) -> DataFrame:
