@@ -50,9 +50,7 @@ def run_contracts(catalog: Catalog) -> DataFrame:
     state = compute_contracts(responses, contracts)
     catalog.save("chain_rejects", state.rejects)
     # The unseen set is saved first so the append and its check see the same rows.
-    unseen_path = f"{catalog.store}/unseen_contracts"
-    state.unseen.write.mode("errorifexists").parquet(unseen_path)
-    unseen = catalog.spark.read.schema(state.unseen.schema).parquet(unseen_path)
+    unseen = catalog.keep("unseen_contracts", state.unseen)
     written = catalog.save("contracts", ops.insert_contracts(contracts, unseen))
     ops.verify_appended(catalog.spark, written, contracts, unseen)
     return ops.account_contracts(state.accounts, unseen, contracts)

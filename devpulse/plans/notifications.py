@@ -49,17 +49,11 @@ def create_notifications_rows(catalog: Catalog, now: dt.datetime | None = None)
 def run_create_notifications(catalog: Catalog, now: dt.datetime | None = None) -> DataFrame:
     """Append authorised, expanded requests to the queue; return the queued rows."""
     queue = catalog.notifications
-    created_path = f"{catalog.store}/created_notifications/{_stamp()}"
-    create_notifications_rows(catalog, now).write.mode("errorifexists").parquet(created_path)
-    created = catalog.spark.read.parquet(created_path)
+    created = catalog.keep("created_notifications", create_notifications_rows(catalog, now))
     catalog.save("notifications", aud.enqueue_notifications(queue, created))
     return created
 
 
-def _stamp() -> str:
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-
-
 @dataclass
 class Tick:
     """Lazy results of one delivery tick."""
@@ -106,10 +100,7 @@ def run_tick(catalog: Catalog, now: dt.datetime | None = None, receipts: DataFra
     states = catalog.delivery_states
     tick = plan_tick(notifications, states, catalog.users, now_column(now), receipts)
     catalog.save("email_outbox", tick.outbox)
-    stamp = _stamp()
-    ticked_path = f"{catalog.store}/ticks/{stamp}"
-    tick.ticked.select(*TICK_COLUMNS).write.mode("errorifexists").parquet(ticked_path)
-    ticked = catalog.spark.read.parquet(ticked_path)
+    ticked = catalog.keep("ticks", tick.ticked.select(*TICK_COLUMNS))
     statuses = dlv.notification_status(dlv.channel_status(ticked, states, tick.unsent))
     catalog.save("delivery_states", dlv.upsert_delivery_states(states, ticked))
     catalog.save("notifications", dlv.update_notification_status(notifications, statuses))

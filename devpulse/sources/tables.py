@@ -123,6 +123,19 @@ class Catalog:
             return self.table(name)
         raise AttributeError(name)
 
+    def work_path(self, name: str) -> str:
+        """A new folder under the store for rows a job saves mid-run."""
+        key = f"work/{name}"
+        version = self._version.get(key, 0) + 1
+        self._version[key] = version
+        return f"{self.store}/work/{name}/v{version:05d}"
+
+    def keep(self, name: str, df: DataFrame) -> DataFrame:
+        """Save ``df`` to a new work folder and return it read back (lineage cut)."""
+        path = self.work_path(name)
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def version_path(self, name: str) -> str | None:
         """The folder of the newest saved version of ``name``, if any."""
         return self._current.get(name)
