@@ -83,7 +83,11 @@ def run_contributions(catalog: Catalog) -> DataFrame:
     )
     catalog.save("event_rejects", state.rejects)
     written = catalog.save("repositories", state.repositories)
-    catalog.save("project_repositories", state.links)
+    # Links and the reply start from the written table, not the event plan.
+    links = ops.link_project_repositories(
+        written, ops.repo_owner_project(state.names), catalog.project_repositories
+    )
+    catalog.save("project_repositories", links)
     return reply_rows(written, repositories, users, state.names)
 
 
