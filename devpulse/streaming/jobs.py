@@ -31,7 +31,7 @@ from devpulse.plans.contributions import compute_contributions
 from devpulse.plans.notifications import TICK_COLUMNS, now_column, plan_tick
 from devpulse.session import shared_dir
 from devpulse.sources import chain
-from devpulse.sources import events as feed
+from devpulse.sources import events as landing
 from devpulse.sources.tables import read_table
 from devpulse.streaming.batchlog import BatchLog
 
@@ -39,12 +39,20 @@ from devpulse.streaming.batchlog import BatchLog
 TICK_INTERVAL = "60 seconds"
 
 
-def read_feed(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the ``{name}*.parquet`` files under ``root`` with the declared schema."""
-    reader = spark.readStream.schema(schemas.TABLES[name]).option("pathGlobFilter", f"{name}*.parquet")
+def read_feed(
+    spark: SparkSession, root: str, name: str, files_per_batch: int | None = None, feed: str | None = None
+) -> DataFrame:
+    """Stream a feed with the declared schema of table ``name``.
+
+    By default the ``{name}*.parquet`` files directly under ``root``; with
+    ``feed``, every Parquet file landing in that folder.
+    """
+    reader = spark.readStream.schema(schemas.TABLES[name])
+    if feed is None:
+        reader = reader.option("pathGlobFilter", f"{name}*.parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(root)
+    return reader.parquet(feed or root)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, trigger: dict) -> StreamingQuery:
@@ -66,17 +74,22 @@ def _finish(query: StreamingQuery) -> None:
 
 
 def stream_ingest_events(
-    spark: SparkSession, root: str, out: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    root: str,
+    out: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    feed: str | None = None,
 ) -> DataFrame:
     """Land every available event file, then return all landed events."""
     log = BatchLog(spark, out)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         landed_ids = log.read_before("events", schemas.LANDED_EVENTS, batch_id).select("id")
-        fresh = feed.ingest_events(batch).join(landed_ids, "id", "left_anti")
-        log.write(batch_id, {"events": fresh, "rejects": feed.event_time_rejects(batch)})
+        fresh = landing.ingest_events(batch).join(landed_ids, "id", "left_anti")
+        log.write(batch_id, {"events": fresh, "rejects": landing.event_time_rejects(batch)})
 
-    _finish(_run(read_feed(spark, root, "github_events", files_per_batch), land, checkpoint, {"availableNow": True}))
+    _finish(_run(read_feed(spark, root, "github_events", files_per_batch, feed), land, checkpoint, {"availableNow": True}))
     return log.read("events", schemas.LANDED_EVENTS)
 
 
@@ -88,7 +101,12 @@ def landed_event_rejects(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_contributions(
-    spark: SparkSession, root: str, out: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    root: str,
+    out: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    feed: str | None = None,
 ) -> DataFrame:
     """Advance repositories by each batch of the event feed; return the final table.
 
@@ -116,7 +134,7 @@ def stream_contributions(
             },
         )
 
-    _finish(_run(read_feed(spark, root, "github_events", files_per_batch), advance, checkpoint, {"availableNow": True}))
+    _finish(_run(read_feed(spark, root, "github_events", files_per_batch, feed), advance, checkpoint, {"availableNow": True}))
     last = log.last_batch()
     if last is None:
         return read_table(spark, root, "repositories")
@@ -130,7 +148,12 @@ _TXS = "chain_id bigint, address string, deployer_address string, timestamp bigi
 
 
 def stream_contracts(
-    spark: SparkSession, root: str, out: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    root: str,
+    out: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    feed: str | None = None,
 ) -> DataFrame:
     """Keep the contract store current from chain replies; return the final store.
 
@@ -166,7 +189,7 @@ def stream_contracts(
             {"listings": listings, "txs": txs, "appended": added, "rejects": chain.ingest_rejects(batch)},
         )
 
-    _finish(_run(read_feed(spark, root, "chain_responses", files_per_batch), append, checkpoint, {"availableNow": True}))
+    _finish(_run(read_feed(spark, root, "chain_responses", files_per_batch, feed), append, checkpoint, {"availableNow": True}))
     return stored.unionByName(log.read("appended", schemas.CONTRACTS).select(*stored.columns))
 
 
@@ -174,7 +197,12 @@ def stream_contracts(
 
 
 def stream_notification_requests(
-    spark: SparkSession, root: str, out: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    root: str,
+    out: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    feed: str | None = None,
 ) -> DataFrame:
     """Queue requests batch by batch; return the queued rows.
 
@@ -193,7 +221,7 @@ def stream_notification_requests(
         created = aud.create_notifications(batch, users, hackathons, projects, queued, F.current_timestamp())
         log.write(batch_id, {"queued": created.select(*schemas.NOTIFICATIONS.fieldNames())})
 
-    _finish(_run(read_feed(spark, root, "notification_requests", files_per_batch), enqueue, checkpoint, {"availableNow": True}))
+    _finish(_run(read_feed(spark, root, "notification_requests", files_per_batch, feed), enqueue, checkpoint, {"availableNow": True}))
     return log.read("queued", schemas.NOTIFICATIONS)
 
 
