@@ -8,6 +8,8 @@ time.  Everything here is a built-in expression, so it stays in generated code.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,6 +42,25 @@ def event_millis(text: Column) -> Column:
     )
 
 
-def timestamp_millis(ts: Column) -> Column:
-    """Epoch milliseconds of a timestamp, read as UTC, sub-milliseconds dropped."""
-    return F.unix_millis(ts.cast("timestamp"))
+def local_millis(ts: Column) -> Column:
+    """Epoch milliseconds of a timestamp without time zone, read as UTC.
+
+    Measured from the epoch as a timestamp without zone, so the session's
+    time zone plays no part; sub-milliseconds are dropped.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MILLISECOND", epoch, ts)
+
+
+def instant_literal(moment: dt.datetime) -> Column:
+    """A timestamp literal for an instant; a naive value is taken as UTC."""
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=dt.timezone.utc)
+    return F.timestamp_micros(F.lit(int(moment.timestamp() * 1_000_000)))
+
+
+def utc_date(moment: dt.datetime) -> Column:
+    """The UTC calendar date of an instant, as a date literal."""
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=dt.timezone.utc)
+    return F.lit(moment.astimezone(dt.timezone.utc).date())

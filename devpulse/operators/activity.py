@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devpulse import schemas
-from devpulse.functions.times import timestamp_millis
+from devpulse.functions.times import local_millis
 from devpulse.operators.contributions import CONTRIBUTION_FIELDS, sorted_structs
 
 BADGE_FIELDS = ["name", "description", "category", "points"]
@@ -35,7 +35,7 @@ def normalize_badge_awards(user_badges: DataFrame) -> DataFrame:
         "id",
         "user_id",
         "badge_id",
-        timestamp_millis(F.col("awarded_at")).cast("string").alias("awarded_at"),
+        local_millis(F.col("awarded_at")).cast("string").alias("awarded_at"),
         evidence_ids(F.col("evidence")).alias("evidence"),
     )
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from devpulse.operators import audience as aud
 from devpulse.operators import delivery as dlv
 from devpulse.operators import inbox as inb
+from devpulse.functions.times import instant_literal, utc_date
 from devpulse.sources.tables import Catalog
 
 # Ticks stop once nothing is left to deliver; without a webhook every delivery
@@ -27,11 +28,8 @@ MAX_TICKS = 10
 
 
 def now_column(now: dt.datetime | None) -> Column:
-    if now is None:
-        return F.current_timestamp()
-    if now.tzinfo is None:
-        now = now.replace(tzinfo=dt.timezone.utc)
-    return F.lit(now.astimezone(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz").cast("timestamp")
+    """``now`` as a timestamp literal (naive means UTC); the current time when None."""
+    return F.current_timestamp() if now is None else instant_literal(now)
 
 
 def create_notifications_rows(catalog: Catalog, now: dt.datetime | None = None) -> DataFrame:
@@ -69,9 +67,11 @@ def plan_tick(
     notifications: DataFrame,
     states: DataFrame,
     users: DataFrame,
-    now: Column,
+    now: dt.datetime | None,
     receipts: DataFrame | None = None,
 ) -> Tick:
+    """The lazy steps of one tick at instant ``now`` (the current time when None)."""
+    now = now or dt.datetime.now(dt.timezone.utc)
     unsent = dlv.unsent_notifications(notifications)
     resolved = dlv.resolve_recipients(dlv.explode_audience(unsent), users)
     channels = dlv.recipient_channels(resolved, users, unsent)
@@ -81,7 +81,7 @@ def plan_tick(
         unsent.select(F.col("id").alias("notification_id"), "type", "content_type"), "notification_id"
     )
     outcomes = dlv.inbox_outcomes(deliveries).unionByName(dlv.email_outcomes(deliveries, receipts))
-    ticked = dlv.advance_retries(outcomes, states).withColumn("send_date", F.to_date(now))
+    ticked = dlv.advance_retries(outcomes, states).withColumn("send_date", utc_date(now))
     return Tick(
         unsent=unsent,
         deliveries=deliveries,
@@ -98,7 +98,7 @@ def run_tick(catalog: Catalog, now: dt.datetime | None = None, receipts: DataFra
     """One delivery tick: outbox first, then next states and statuses; returns the tick's rows."""
     notifications = catalog.notifications
     states = catalog.delivery_states
-    tick = plan_tick(notifications, states, catalog.users, now_column(now), receipts)
+    tick = plan_tick(notifications, states, catalog.users, now, receipts)
     catalog.save("email_outbox", tick.outbox)
     ticked = catalog.keep("ticks", tick.ticked.select(*TICK_COLUMNS))
     statuses = dlv.notification_status(dlv.channel_status(ticked, states, tick.unsent))
@@ -180,7 +180,7 @@ def inbox_top_k(spark: SparkSession, root: str) -> DataFrame:
 
 def _tick_parts(catalog: Catalog, now: dt.datetime | None = None) -> tuple[Tick, DataFrame]:
     states = catalog.delivery_states
-    return plan_tick(catalog.notifications, states, catalog.users, now_column(now)), states
+    return plan_tick(catalog.notifications, states, catalog.users, now), states
 
 
 def unsent_notifications(spark: SparkSession, root: str) -> DataFrame:

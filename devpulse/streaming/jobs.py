@@ -28,7 +28,7 @@ from devpulse.operators import audience as aud
 from devpulse.operators import contracts as contract_ops
 from devpulse.operators import delivery as dlv
 from devpulse.plans.contributions import compute_contributions
-from devpulse.plans.notifications import TICK_COLUMNS, now_column, plan_tick
+from devpulse.plans.notifications import TICK_COLUMNS, plan_tick
 from devpulse.session import shared_dir
 from devpulse.sources import chain
 from devpulse.sources import events as landing
@@ -256,7 +256,7 @@ class DispatchStream:
 
     def tick(self, _clock: DataFrame, batch_id: int) -> None:
         notifications, states = self.state(before=batch_id)
-        tick = plan_tick(notifications, states, self.users, now_column(dt.datetime.now(dt.timezone.utc)))
+        tick = plan_tick(notifications, states, self.users, dt.datetime.now(dt.timezone.utc))
         # The tick's rows feed four writes; a reliable checkpoint computes them once.
         ticked = tick.ticked.select(*TICK_COLUMNS).checkpoint(eager=True)
         statuses = dlv.notification_status(dlv.channel_status(ticked, states, tick.unsent))
