@@ -82,3 +82,10 @@ SQL = {
     "user_activity": USER_ACTIVITY,
     "assemble_activity": USER_ACTIVITY,
 }
+
+EXPORT_JSON = f"""WITH profiles AS ({USER_ACTIVITY})
+SELECT user_id, login,
+       to_json({{'contributionsData': contributions, 'chainData': contracts, 'badgesData': badges}})::VARCHAR AS json
+FROM profiles"""
+
+SQL["export_json"] = EXPORT_JSON

@@ -116,3 +116,8 @@ SQL = {
     "multichain_contracts": MULTICHAIN_CONTRACTS,
     "stream_contracts": STREAM_CONTRACTS,
 }
+
+EXPORT_CONTRACTS_JSON = f"""WITH nested AS ({CONTRACTS_BY_ACCOUNT})
+SELECT account, chain_id, to_json(contracts)::VARCHAR AS json FROM nested"""
+
+SQL["export_contracts_json"] = EXPORT_CONTRACTS_JSON

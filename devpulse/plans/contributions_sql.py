@@ -168,7 +168,30 @@ SELECT DISTINCT r.user_id, n.project_id
 FROM repositories r JOIN names n ON n.repo_name = r.repo_name
 WHERE r.user_id IN (SELECT id FROM users)"""
 
+# The id of a new stored row: a version-8 UUID from the SHA-256 of its key as JSON.
+NEW_ID = """(WITH h AS (SELECT sha256(json_object('user_id', n.user_id, 'repo_name', n.repo_name)::VARCHAR) AS d)
+  SELECT substr(d, 1, 8) || '-' || substr(d, 9, 4) || '-8' || substr(d, 14, 3) || '-a' || substr(d, 18, 3)
+         || '-' || substr(d, 21, 12) FROM h)"""
+
+NEXT_REPOSITORIES = f"""
+next_repositories AS (
+  SELECT id, repo_id, repo_name, user_id, commits, first_contribution, last_contribution FROM repositories
+  UNION ALL
+  SELECT {NEW_ID}, n.repo_id, n.repo_name, n.user_id, n.commits, n.first_contribution, n.last_contribution
+  FROM new_rows n
+)
+"""
+
+INSERT_REPOSITORIES = f"WITH {COMMON}, {NEXT_REPOSITORIES} SELECT * FROM next_repositories"
+
+LINK_PROJECT_REPOSITORIES = f"""WITH {COMMON}, {NEXT_REPOSITORIES},
+owners_ AS (SELECT repo_name, max(project_id) AS project_id FROM names GROUP BY 1)
+SELECT o.project_id, r.id AS repository_id, r.user_id, r.repo_name
+FROM next_repositories r JOIN owners_ o USING (repo_name)"""
+
 SQL = {
+    "insert_repositories": INSERT_REPOSITORIES,
+    "link_project_repositories": LINK_PROJECT_REPOSITORIES,
     "normalize_events": NORMALIZE_EVENTS,
     "contribution_stats": CONTRIBUTION_STATS,
     "project_repo_names": PROJECT_REPO_NAMES,
