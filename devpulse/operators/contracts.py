@@ -69,19 +69,20 @@ def insert_contracts(contracts: DataFrame, unseen: DataFrame) -> DataFrame:
 
 
 def verify_appended(spark: SparkSession, next_store: DataFrame, contracts: DataFrame, unseen: DataFrame) -> int:
-    """Check the written store gained exactly the unseen contracts, with unique ids.
+    """Check the written store gained exactly the unseen contracts, with fresh ids.
 
+    The work grows with the appended rows, not the store: row counts, distinct
+    new ids, and a semi join of only the new ids against the stored ids.
     Returns the appended count; raises ``AppendCountMismatch`` otherwise.
     """
-    before = contracts.select("id").distinct()
-    appended = next_store.join(before, "id", "left_anti")
-    counts = appended.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("id").alias("ids")).first()
-    expected = unseen.count()
-    clashes = next_store.groupBy("id").count().filter(F.col("count") > 1).limit(1).count()
-    if counts["rows"] != expected or counts["ids"] != counts["rows"] or clashes:
+    new_ids = unseen.select(contract_id(F.col("chain_id"), F.col("address")).alias("id"))
+    counts = new_ids.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("id").alias("ids")).first()
+    gained = next_store.count() - contracts.count()
+    clashes = new_ids.join(contracts.select("id"), "id", "left_semi").limit(1).count()
+    if gained != counts["rows"] or counts["ids"] != counts["rows"] or clashes:
         raise AppendCountMismatch(
-            f"appended {counts['rows']} rows with {counts['ids']} distinct ids, "
-            f"expected {expected}; {clashes} clashing ids"
+            f"store gained {gained} rows for {counts['rows']} unseen contracts "
+            f"({counts['ids']} distinct new ids, {clashes} clashing with stored ids)"
         )
     return counts["rows"]
 
