@@ -275,6 +275,39 @@ def project_catalog(projects: DataFrame, repositories: DataFrame) -> DataFrame:
     return projects.select(F.col("id").alias("project_id"), "project_name").join(pairs, "project_id", "left")
 
 
+def contributions_by_project(projects: DataFrame, repositories: DataFrame, users: DataFrame) -> DataFrame:
+    """Per project: stored contribution state over its repos, from registered users.
+
+    ``contributors`` counts distinct users and ``repos`` distinct repo names with
+    stored rows; ``commits`` sums the stored counts (a null count is 0); the
+    bounds are the oldest first and newest last contribution.  A project
+    without stored rows gets zeros and null bounds.
+    """
+    rows = project_repo_names(projects).join(
+        repositories.join(registered_users(users).select("user_id"), "user_id", "left_semi"), "repo_name"
+    )
+    totals = rows.groupBy("project_id").agg(
+        F.countDistinct("user_id").alias("contributors"),
+        F.countDistinct("repo_name").alias("repos"),
+        F.sum(F.coalesce(F.col("commits"), F.lit(0))).alias("commits"),
+        F.min("first_contribution").alias("first_contribution"),
+        F.max("last_contribution").alias("last_contribution"),
+    )
+    return (
+        projects.select(F.col("id").alias("project_id"), "project_name")
+        .join(totals, "project_id", "left")
+        .select(
+            "project_id",
+            "project_name",
+            F.coalesce(F.col("contributors"), F.lit(0)).alias("contributors"),
+            F.coalesce(F.col("repos"), F.lit(0)).alias("repos"),
+            F.coalesce(F.col("commits"), F.lit(0)).cast("bigint").alias("commits"),
+            "first_contribution",
+            "last_contribution",
+        )
+    )
+
+
 def classify_catalog(catalog: DataFrame) -> DataFrame:
     """Mark each catalog row tracked (a stored repo id) or untracked."""
     return catalog.select("project_id", "repository_id", F.col("repo_id").isNotNull().alias("is_tracked"))

@@ -198,6 +198,12 @@ def project_catalog(spark: SparkSession, root: str) -> DataFrame:
     return ops.project_catalog(catalog.projects, catalog.repositories)
 
 
+def contributions_by_project(spark: SparkSession, root: str) -> DataFrame:
+    """Per project: contributors, repos, event counts and bounds from the stored state."""
+    catalog = Catalog(spark, root)
+    return ops.contributions_by_project(catalog.projects, catalog.repositories, catalog.users)
+
+
 def classify_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Catalog rows marked tracked or untracked."""
     catalog = Catalog(spark, root)

@@ -189,7 +189,25 @@ owners_ AS (SELECT repo_name, max(project_id) AS project_id FROM names GROUP BY
 SELECT o.project_id, r.id AS repository_id, r.user_id, r.repo_name
 FROM next_repositories r JOIN owners_ o USING (repo_name)"""
 
+CONTRIBUTIONS_BY_PROJECT = f"""WITH {COMMON},
+rows AS (
+  SELECT n.project_id, r.user_id, r.repo_name, r.commits, r.first_contribution, r.last_contribution
+  FROM names n JOIN repositories r ON r.repo_name = n.repo_name
+  WHERE r.user_id IN (SELECT id FROM reg)
+),
+totals AS (
+  SELECT project_id, count(DISTINCT user_id) AS contributors, count(DISTINCT repo_name) AS repos,
+         CAST(sum(coalesce(commits, 0)) AS BIGINT) AS commits,
+         min(first_contribution) AS first_contribution, max(last_contribution) AS last_contribution
+  FROM rows GROUP BY project_id
+)
+SELECT p.id AS project_id, p.project_name, coalesce(t.contributors, 0) AS contributors,
+       coalesce(t.repos, 0) AS repos, coalesce(t.commits, 0) AS commits,
+       t.first_contribution, t.last_contribution
+FROM projects p LEFT JOIN totals t ON t.project_id = p.id"""
+
 SQL = {
+    "contributions_by_project": CONTRIBUTIONS_BY_PROJECT,
     "insert_repositories": INSERT_REPOSITORIES,
     "link_project_repositories": LINK_PROJECT_REPOSITORIES,
     "normalize_events": NORMALIZE_EVENTS,
