@@ -18,28 +18,21 @@ DEPLOYMENTS = "deployments"
 TRANSACTION = "transaction"
 
 
-def _is_object(body: Column) -> Column:
-    """True when the text is a well-formed JSON object."""
-    return F.json_object_keys(body).isNotNull()
+# Malformed text, a non-object body or a missing field parse to null fields, so
+# "the body holds what its kind needs" is a null test on the parsed value and
+# each body is parsed once.
 
 
-def _listing(body: Column) -> Column:
-    return F.from_json(body, schemas.DEPLOYMENTS_BODY)
+def _contracts(body: Column) -> Column:
+    return F.from_json(body, schemas.DEPLOYMENTS_BODY).getField("contracts")
 
 
 def _transaction(body: Column) -> Column:
     return F.from_json(body, schemas.TRANSACTION_BODY).getField("nativeTransaction")
 
 
-def _usable_listing(body: Column) -> Column:
-    return _is_object(body) & _listing(body).getField("contracts").isNotNull()
-
-
-def _usable_transaction(body: Column) -> Column:
-    tx = _transaction(body)
-    return tx.getField("from").getField("address").isNotNull() & tx.getField(
-        "blockTimestamp"
-    ).isNotNull()
+def _usable_transaction(tx: Column) -> Column:
+    return tx.getField("from").getField("address").isNotNull() & tx.getField("blockTimestamp").isNotNull()
 
 
 def ingest_deployments(responses: DataFrame) -> DataFrame:
@@ -48,16 +41,15 @@ def ingest_deployments(responses: DataFrame) -> DataFrame:
     Uses ok ``deployments`` replies with a non-empty key and a body holding a
     contracts list; polls of the same wallet merge.  Keys compare exactly.
     """
-    listed = responses.filter(
-        (F.col("kind") == DEPLOYMENTS)
-        & (F.col("ok") == F.lit(True))
-        & F.col("key").isNotNull()
-        & (F.col("key") != "")
-        & _usable_listing(F.col("body"))
-    ).select(
-        "chain_id",
-        F.col("key").alias("account"),
-        F.explode(_listing(F.col("body")).getField("contracts")).alias("contract"),
+    listed = (
+        responses.filter(
+            (F.col("kind") == DEPLOYMENTS)
+            & (F.col("ok") == F.lit(True))
+            & F.col("key").isNotNull()
+            & (F.col("key") != "")
+        )
+        .select("chain_id", F.col("key").alias("account"), _contracts(F.col("body")).alias("contracts"))
+        .select("chain_id", "account", F.explode("contracts").alias("contract"))
     )
     return (
         listed.select("chain_id", "account", F.col("contract.address").alias("address"))
@@ -72,19 +64,20 @@ def ingest_deployment_txs(responses: DataFrame) -> DataFrame:
     Of several usable replies for one contract the latest ``fetched_at`` wins,
     ties to the greatest ``response_id``.  The block time is kept unscaled.
     """
-    usable = responses.filter(
-        (F.col("kind") == TRANSACTION)
-        & (F.col("ok") == F.lit(True))
-        & _usable_transaction(F.col("body"))
-    ).select(
-        "chain_id",
-        F.col("key").alias("address"),
-        F.struct(
-            F.col("fetched_at"),
-            F.col("response_id"),
-            _transaction(F.col("body")).getField("from").getField("address").alias("deployer_address"),
-            _transaction(F.col("body")).getField("blockTimestamp").alias("timestamp"),
-        ).alias("reply"),
+    usable = (
+        responses.filter((F.col("kind") == TRANSACTION) & (F.col("ok") == F.lit(True)))
+        .select("chain_id", "key", "fetched_at", "response_id", _transaction(F.col("body")).alias("tx"))
+        .filter(_usable_transaction(F.col("tx")))
+        .select(
+            "chain_id",
+            F.col("key").alias("address"),
+            F.struct(
+                F.col("fetched_at"),
+                F.col("response_id"),
+                F.col("tx.from.address").alias("deployer_address"),
+                F.col("tx.blockTimestamp").alias("timestamp"),
+            ).alias("reply"),
+        )
     )
     latest = usable.groupBy("chain_id", "address").agg(F.max("reply").alias("reply"))
     return latest.select(
@@ -106,8 +99,8 @@ def ingest_rejects(responses: DataFrame) -> DataFrame:
     body = F.col("body")
     failed = F.coalesce(F.col("ok"), F.lit(False)) == F.lit(False)
     usable_body = (
-        F.when(F.col("kind") == DEPLOYMENTS, _usable_listing(body))
-        .when(F.col("kind") == TRANSACTION, _usable_transaction(body))
+        F.when(F.col("kind") == DEPLOYMENTS, _contracts(body).isNotNull())
+        .when(F.col("kind") == TRANSACTION, _usable_transaction(_transaction(body)))
         .otherwise(F.lit(False))
     )
     reason = (

@@ -85,8 +85,15 @@ def stream_ingest_events(
     log = BatchLog(spark, out)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        landed_ids = log.read_before("events", schemas.LANDED_EVENTS, batch_id).select("id")
-        fresh = landing.ingest_events(batch).join(landed_ids, "id", "left_anti")
+        events = landing.ingest_events(batch)
+        # History is probed with this batch's ids (the small side at run time),
+        # so landed ids are scanned but never shuffled.
+        seen = (
+            log.read_before("events", schemas.LANDED_EVENTS, batch_id)
+            .select("id")
+            .join(events.select("id"), "id", "left_semi")
+        )
+        fresh = events.join(seen, "id", "left_anti")
         log.write(batch_id, {"events": fresh, "rejects": landing.event_time_rejects(batch)})
 
     _finish(_run(read_feed(spark, root, "github_events", files_per_batch, feed), land, checkpoint, {"availableNow": True}))
