@@ -1,14 +1,11 @@
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(__file__))
-
-from devpulse.session import build_session  # noqa: E402
+from devpulse.session import build_session
 
 
 @pytest.fixture(scope="session")
