@@ -75,17 +75,16 @@ LEFT JOIN contract_lists k ON k.user_id = u.id
 LEFT JOIN badge_lists b ON b.user_id = u.id
 WHERE u.github_user_name IS NOT NULL"""
 
+EXPORT_JSON = f"""WITH profiles AS ({USER_ACTIVITY})
+SELECT user_id, login,
+       to_json({{'contributionsData': contributions, 'chainData': contracts, 'badgesData': badges}})::VARCHAR AS json
+FROM profiles"""
+
 SQL = {
+    "export_json": EXPORT_JSON,
     "normalize_badge_awards": NORMALIZE_BADGE_AWARDS,
     "badges_by_user": BADGES_BY_USER,
     "user_badge_rows": USER_BADGE_ROWS,
     "user_activity": USER_ACTIVITY,
     "assemble_activity": USER_ACTIVITY,
 }
-
-EXPORT_JSON = f"""WITH profiles AS ({USER_ACTIVITY})
-SELECT user_id, login,
-       to_json({{'contributionsData': contributions, 'chainData': contracts, 'badgesData': badges}})::VARCHAR AS json
-FROM profiles"""
-
-SQL["export_json"] = EXPORT_JSON

@@ -103,7 +103,11 @@ SELECT chain_id, address, deployer_address, timestamp FROM contracts
 UNION ALL
 SELECT chain_id, address, deployer_address, timestamp FROM unseen"""
 
+EXPORT_CONTRACTS_JSON = f"""WITH nested AS ({CONTRACTS_BY_ACCOUNT})
+SELECT account, chain_id, to_json(contracts)::VARCHAR AS json FROM nested"""
+
 SQL = {
+    "export_contracts_json": EXPORT_CONTRACTS_JSON,
     "ingest_deployments": INGEST_DEPLOYMENTS,
     "ingest_deployment_txs": INGEST_DEPLOYMENT_TXS,
     "ingest_rejects": INGEST_REJECTS,
@@ -116,8 +120,3 @@ SQL = {
     "multichain_contracts": MULTICHAIN_CONTRACTS,
     "stream_contracts": STREAM_CONTRACTS,
 }
-
-EXPORT_CONTRACTS_JSON = f"""WITH nested AS ({CONTRACTS_BY_ACCOUNT})
-SELECT account, chain_id, to_json(contracts)::VARCHAR AS json FROM nested"""
-
-SQL["export_contracts_json"] = EXPORT_CONTRACTS_JSON
