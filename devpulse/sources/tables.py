@@ -104,6 +104,7 @@ class Catalog:
         self._store = store.rstrip("/") if store else None
         self._current: dict[str, str] = {}
         self._version: dict[str, int] = {}
+        self._checked: dict[str, DataFrame] = {}
 
     @property
     def store(self) -> str:
@@ -116,7 +117,10 @@ class Catalog:
         schema = schemas.TABLES[name]
         if path is not None:
             return self.spark.read.schema(schema).parquet(path)
-        return read_table(self.spark, self.root, name, missing_ok=name in OPTIONAL_TABLES)
+        if name not in self._checked:
+            # The stored table's schema is checked on first use only.
+            self._checked[name] = read_table(self.spark, self.root, name, missing_ok=name in OPTIONAL_TABLES)
+        return self._checked[name]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.TABLES:
