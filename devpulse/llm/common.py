@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,17 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def mounted_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for files that Python workers open themselves.
+
+    It lies in the shared folder, which all executors must then have mounted.
+    """
+    target = urlparse(run_dir(spark, name))
+    if target.scheme not in ("", "file"):
+        raise ValueError(f"{name} need a folder that all executors mount, not {target.scheme}:")
+    return target.path
+
+
 def key_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Cut a stream sorted by ``key`` into tables that never split a key's rows.
 

@@ -14,7 +14,7 @@ import re
 import struct
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote, unquote, urlparse
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import zstandard
@@ -22,8 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devpulse.llm.common import read, saved
-from devpulse.session import run_dir
+from devpulse.llm.common import mounted_dir, read, saved
 
 DICTIONARY_FRAME = 0x184D2A5D
 ZSTD_FRAME = b"\x28\xb5\x2f\xfd"
@@ -179,10 +178,7 @@ def write_archives(pages: DataFrame) -> DataFrame:
     are refused.  A task that runs again writes new files, and only those of the
     attempt that counted are listed.
     """
-    target = urlparse(run_dir(pages.sparkSession, "archives"))
-    if target.scheme not in ("", "file"):
-        raise ValueError(f"archives need a folder that all executors mount, not {target.scheme}:")
-    folder = target.path
+    folder = mounted_dir(pages.sparkSession, "archives")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = f"{folder}/{TaskContext.get().partitionId():05d}"
