@@ -16,6 +16,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,6 +27,8 @@ MIN_BYTES = 50
 ANCHOR = 20
 REACH = MIN_BYTES - ANCHOR  # how far before an anchor a repeat that needs it can start
 CHUNK_BYTES = 8 << 20
+BUCKET_BYTES = 1 << 20
+LOW = np.uint64(16)  # bits of a hash not sent; a chance match only costs a look
 NO_ID = (1 << 63) - 1
 TABLE = np.random.default_rng(23).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BASE = 0x9E3779B97F4A7C15
@@ -158,6 +161,18 @@ def texts_of(table: pa.Table) -> list[np.ndarray]:
     return [np.frombuffer((x.as_py() or "").encode(), np.uint8) for x in table.column("text")]
 
 
+def press(values: np.ndarray) -> bytes:
+    """An array for the shuffle: equal bytes of all values side by side, compressed."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def unpress(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    width = np.dtype(kind).itemsize
+    planes = [np.frombuffer(zstandard.decompress(x.as_py()), np.uint8).reshape(width, -1) for x in column]
+    return [np.ascontiguousarray(p.T).view(kind).ravel() for p in planes]
+
+
 def split_at(keys: np.ndarray) -> list[tuple[int, int, int]]:
     """Runs of equal sorted keys: key, first, end."""
     head = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else []
@@ -190,12 +205,12 @@ def spans(docs: DataFrame, finish, schema: str | StructType, buckets: int) -> Da
         return packed(
             bucket=pa.array([k for k, _, _ in runs], pa.int32()),
             chunk=pa.array([chunk] * len(runs), pa.int32()),
-            hashes=pa.array([keys[a:b].tobytes() for _, a, b in runs], pa.binary()),
+            hashes=pa.array([press(np.diff(keys[a:b] >> LOW, prepend=np.uint64(0))) for _, a, b in runs], pa.binary()),
             several=pa.array([np.packbits(several[a:b]).tobytes() for _, a, b in runs], pa.binary()),
         )
 
     def find_shared(table: pa.Table) -> pa.Table:
-        hashes = [np.frombuffer(x.as_py(), np.uint64) for x in table.column("hashes")]
+        hashes = [np.cumsum(h, dtype=np.uint64) for h in unpress(table.column("hashes"), np.uint64)]
         several = [np.unpackbits(np.frombuffer(x.as_py(), np.uint8), count=len(h)) for x, h in zip(table.column("several"), hashes)]
         every, shared = np.concatenate(hashes), np.concatenate(several).astype(bool)
         order = np.argsort(every)
@@ -221,11 +236,12 @@ def spans(docs: DataFrame, finish, schema: str | StructType, buckets: int) -> Da
             start = np.maximum(at[a:b] - REACH, 0)
             which = [known.setdefault(texts[d][s : p + MIN_BYTES].tobytes(), len(known)) for d, s, p in zip(doc[a:b], start, at[a:b])]
             lengths = np.array([len(x) for x in known], np.uint8)
-            rows.append((bucket, chunk, b"".join(known), lengths.tobytes(), np.array(which, np.uint32).tobytes(), doc[a:b].astype(np.uint32).tobytes(), ids[doc[a:b]].tobytes(), start.astype(np.int64).tobytes()))
+            arrays = (np.frombuffer(b"".join(known), np.uint8), lengths, np.array(which, np.uint32), doc[a:b].astype(np.uint32), ids[doc[a:b]], start.astype(np.int64))
+            rows.append((bucket, chunk, *map(press, arrays)))
         return pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows), extracts)], schema=extracts) if rows else extracts.empty_table()
 
     def find_repeats(table: pa.Table) -> pa.Table:
-        get = lambda name, kind: [np.frombuffer(x.as_py(), kind) for x in table.column(name)]
+        get = lambda name, kind: unpress(table.column(name), kind)
         lengths, which, doc, ids, start = (get(n, k) for n, k in (("lengths", np.uint8), ("which", np.uint32), ("doc", np.uint32), ("ids", np.int64), ("start", np.int64)))
         base = np.cumsum([0, *map(len, lengths)])
         which = np.concatenate([w + b for w, b in zip(which, base)])
@@ -290,12 +306,16 @@ def merge(doc: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarr
 
 
 def chunked(docs: DataFrame) -> tuple[DataFrame, int]:
-    """Documents with their chunk; ``rest`` holds the columns besides ``text``."""
+    """Documents with their chunk, and a number of buckets for their anchors.
+
+    ``rest`` holds the columns besides ``text``.
+    """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // CHUNK_BYTES))
     rest = F.struct(F.lit(0).alias("none"), *[F.col(f"`{c}`") for c in docs.columns if c != "text"])
     key = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(count)).cast("int")
-    return docs.select(key.alias("chunk"), F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), "text", rest.alias("rest")), count
+    known = docs.select(key.alias("chunk"), F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), "text", rest.alias("rest"))
+    return known, max(count, -(-size // BUCKET_BYTES))
 
 
 def pieces(text: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> bytes:
