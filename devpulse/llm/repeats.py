@@ -71,7 +71,7 @@ def anchors(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     hashes = gram_hashes(text, ANCHOR)
     lowest = np.pad(sliding(hashes, REACH + 1, np.minimum), REACH)
     at = np.flatnonzero(sliding(lowest, REACH + 1, np.maximum) == hashes)
-    return at, hashes[at]
+    return at, hashes[at] * np.uint64(BASE)  # anchors have small hashes; spread them again
 
 
 def chunk_anchors(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -256,20 +256,23 @@ def spans(docs: DataFrame, finish, schema: str | StructType, buckets: int) -> Da
         found, extract, offset = maximal_repeats(text, ends, np.arange(len(ends)), first)
         size = np.diff(ends, prepend=0)
         covers = [(which[late], np.zeros(late.sum(), np.int64), size[which[late]], ids[late], doc[late], chunk[late], start[late]) for late in [ids > first[which]]]
-        # Occurrences of each extract, to hand its repeats to all documents that hold it.
+        # The longest repeat that each suffix starts and an earlier document has.
+        best = np.zeros(len(extract), np.int64)
+        count = found[:, 1] - found[:, 0]
+        total = np.cumsum(count)
+        edges = np.unique(np.searchsorted(total, np.arange(0, total[-1] if len(total) else 0, 500000)))
+        for part, many in zip(np.split(found, edges[1:]), np.split(count, edges[1:])):
+            member = np.arange(many.sum()) + np.repeat(part[:, 0] - np.cumsum(many) + many, many)
+            later = first[extract[member]] > np.repeat(part[:, 3], many)
+            np.maximum.at(best, member[later], np.repeat(part[:, 2], many)[later])
+        member = np.flatnonzero(best)
+        # It goes from all documents that hold the suffix's extract.
         order = np.argsort(which, kind="stable")
         begin = np.searchsorted(which[order], np.arange(len(ends) + 1))
-        for a in range(0, len(found), 100000):
-            part = found[a : a + 100000]
-            count = part[:, 1] - part[:, 0]
-            row = np.repeat(np.arange(len(part)), count)
-            member = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count) + part[row, 0]
-            later = first[extract[member]] > part[row, 3]
-            row, member = row[later], member[later]
-            held = begin[extract[member] + 1] - begin[extract[member]]
-            row, member = np.repeat(row, held), np.repeat(member, held)
-            at = order[np.arange(len(row)) - np.repeat(np.cumsum(held) - held, held) + begin[extract[member]]]
-            covers.append((which[at], offset[member], part[row, 2], ids[at], doc[at], chunk[at], start[at]))
+        held = begin[extract[member] + 1] - begin[extract[member]]
+        at = order[np.arange(held.sum()) + np.repeat(begin[extract[member]] - np.cumsum(held) + held, held)]
+        member = np.repeat(member, held)
+        covers.append((which[at], offset[member], best[member], ids[at], doc[at], chunk[at], start[at]))
         _, offset, length, _, doc, chunk, start = (np.concatenate(c) for c in zip(*covers))
         order = np.lexsort((start + offset, doc, chunk))
         doc, chunk, begin, end = doc[order], chunk[order], (start + offset)[order], (start + offset + length)[order]
