@@ -22,7 +22,7 @@ from devpulse.llm.common import read
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-WORDS_AT_ONCE = 20000
+WORDS_AT_ONCE = 40000
 LONG_WORD = 256
 KNOWN_WORDS = 300000
 
@@ -30,19 +30,15 @@ ENCODE = """
 WITH RECURSIVE step(word, ids) AS (
     SELECT word, ids FROM words
     UNION ALL
-    SELECT word, ids[:place - 1] || [token] || ids[place + 2:]
+    SELECT word, ids[:(best & 65535) - 1] || [(best >> 16)::INT] || ids[(best & 65535) + 2:]
     FROM (
-        SELECT word, ids, (best & 4294967295)::INT AS place, (best >> 32)::INT AS token
+        SELECT word, min((token::BIGINT << 16) | place) AS best
         FROM (
-            SELECT word, any_value(ids) AS ids, min((token::BIGINT << 32) | place) AS best
-            FROM (
-                SELECT word, ids, unnest(range(1, len(ids))) AS place,
-                       unnest(ids[:-2]) AS first, unnest(ids[2:]) AS second
-                FROM step WHERE len(ids) > 1
-            ) JOIN merges ON pair = (first::BIGINT << 32) | second
-            GROUP BY word
-        )
-    )
+            SELECT word, unnest(range(1, len(ids))) AS place, unnest(ids[:-2]) AS first, unnest(ids[2:]) AS second
+            FROM step
+        ) JOIN merges ON pair = (first::BIGINT << 32) | second
+        GROUP BY word
+    ) JOIN step USING (word)
 )
 SELECT arg_min(ids, len(ids)) AS ids FROM step GROUP BY word ORDER BY word
 """
@@ -78,6 +74,7 @@ class Codec:
         self.merges = dict(rows)
         merges = pa.table([pa.array(c) for c in zip(*rows)] if rows else [pa.array([], pa.int64())] * 2, ["pair", "token"])
         vocabulary = pa.table([pa.array(list(ranks.values())), pa.array([t.hex() for t in ranks])], ["token", "hex"])
+        self.db.execute("SET preserve_insertion_order = false")
         for name, table in (("merges", merges), ("vocabulary", vocabulary)):
             self.db.register("given", table)
             self.db.sql(f"CREATE TABLE {name} AS FROM given")
@@ -148,8 +145,8 @@ def round_trips(docs: DataFrame, ranks: dict[bytes, int], with_ids: bool = False
         split, codec = regex.compile(PATTERN).findall, Codec(shared.value)
         known: dict[str, tuple] = {}
         for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
+            for at in range(0, whole.num_rows, 1500):
+                batch = whole.slice(at, 1500)
                 texts = [split(x.as_py() or "") for x in batch.column("text")]
                 new = list({w for words in texts for w in words if w not in known})
                 ids = codec.encode([w.encode() for w in new])
