@@ -2,7 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def strict_json(text: Column, kind: str, end: str, is_end) -> Column:
+    """A JSON text as ``kind``; null when it doesn't parse or when anything follows the value.
+
+    Spark ignores what follows a complete value.  The text is therefore parsed as the
+    first of two array elements, of which ``end`` is the second and passes ``is_end``.
+    """
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(f",{end}]")), f"array<{kind}>")
+    return F.when((F.size(both) == 2) & is_end(F.get(both, 1)), F.get(both, 0))
 
 
 def json_lines(exported: DataFrame, path: str) -> DataFrame:

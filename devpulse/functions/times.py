@@ -14,10 +14,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted textual forms of an event time.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
 ISO_PATTERN = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})"
-    r"(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+    r"(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devpulse import schemas
+from devpulse.functions.json import strict_json
 from devpulse.functions.times import local_millis
 from devpulse.operators.contributions import CONTRIBUTION_FIELDS, sorted_structs
 
@@ -24,9 +25,9 @@ def registered(users: DataFrame) -> DataFrame:
 
 def evidence_ids(evidence: Column) -> Column:
     """Evidence cut to ``[{id}]``; null, malformed or non-array text gives ``[]``."""
-    is_array = evidence.rlike(r"^[\t\n\r ]*\[")
-    parsed = F.from_json(evidence, schemas.EVIDENCE)
-    return F.when(is_array & parsed.isNotNull(), parsed).otherwise(F.array().cast(schemas.EVIDENCE))
+    items = strict_json(evidence, "array<string>", '["end"]', lambda last: F.get(last, 0) == "end")
+    ids = F.transform(items, lambda x: F.struct(F.get_json_object(x, "$.id").alias("id")))
+    return F.coalesce(ids, F.array().cast(schemas.EVIDENCE))
 
 
 def normalize_badge_awards(user_badges: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from devpulse.sources.chain import latest_lookups
 from devpulse.functions.ids import long_from_key
 from devpulse.sources.chain import DEPLOYMENTS
 
@@ -96,9 +97,27 @@ def account_contracts(accounts: DataFrame, unseen: DataFrame, contracts: DataFra
     rows = unseen.select(*CONTRACT_FIELDS, F.lit(True).alias("is_new")).unionByName(
         contracts.filter(F.col("chain_id").isNotNull()).select(*CONTRACT_FIELDS, F.lit(False).alias("is_new"))
     )
-    return accounts.join(
-        rows.withColumn("account", F.col("deployer_address")), ["account", "chain_id"], "left"
-    ).select("account", "chain_id", "address", "deployer_address", "timestamp", "is_new")
+    columns = ["account", "chain_id", "address", "deployer_address", "timestamp", "is_new"]
+    # An inner join lets Spark split a wallet with very many contracts; an outer one doesn't.
+    owned = rows.withColumn("account", F.col("deployer_address"))
+    found = owned.join(accounts, ["account", "chain_id"]).select(*columns)
+    idle = accounts.join(owned.select("account", "chain_id").distinct(), ["account", "chain_id"], "left_anti")
+    return found.unionByName(idle, allowMissingColumns=True).select(*columns)
+
+
+def completed_contracts(listings: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Contracts as they stood when both a listing and a lookup of them had arrived.
+
+    Replies arrive in the order of ``fetched_at, response_id``.  The latest lookup up to
+    the completing reply gives the values; later ones don't matter.
+    """
+    key = ["chain_id", "address"]
+    place = F.struct("fetched_at", "response_id")
+    listed = listings.groupBy(*key).agg(F.min(place).alias("_listed"))
+    looked = F.struct(F.col("reply.fetched_at"), F.col("reply.response_id"))
+    first = lookups.groupBy(*key).agg(F.min(looked).alias("_first"))
+    complete = listed.join(first, key).select(*key, F.greatest("_listed", "_first").alias("_complete"))
+    return latest_lookups(lookups.join(complete, key).filter(looked <= F.col("_complete")))
 
 
 def contracts_by_account(rows: DataFrame) -> DataFrame:

@@ -33,12 +33,13 @@ NO_MEANS = "No notification means enabled"
 INVALID_CONTENT = "Invalid content type"
 UNSUPPORTED_TYPE = "Unsupported notification type"
 NO_WEBHOOK = "Hubspot webhook not configured"
-NO_RECEIPT = "No webhook receipt"
+NO_REPLY = "Unknown error"
 
 # Outcomes before retry counting.
 DELIVERED = "delivered"
 FAILED = "failed"
 RETRYABLE = "retryable"
+POSTPONED = "postponed"  # the webhook asked for another try, however many there were
 
 # A retryable failure is final once this many attempts came before it.
 RETRY_LIMIT = 2
@@ -73,7 +74,8 @@ def user_aliases(users: DataFrame) -> DataFrame:
     by_email = users.filter(F.col("email").isNotNull()).select(
         F.col("email").alias("token"), F.lit(1).alias("rank"), F.col("id").alias("user_id")
     )
-    best = by_id.unionByName(by_email).groupBy("token").agg(F.min(F.struct("rank", "user_id")).alias("_best"))
+    named = by_id.unionByName(by_email).filter(F.col("token") != "")  # an empty token names nobody
+    best = named.groupBy("token").agg(F.min(F.struct("rank", "user_id")).alias("_best"))
     return best.select("token", F.col("_best.user_id").alias("user_id"))
 
 
@@ -123,7 +125,7 @@ def undeliverable_recipients(channels: DataFrame) -> DataFrame:
         "notification_id", F.col("token").alias("audience"), F.lit(USER_NOT_FOUND).alias("error")
     )
     silent = channels.filter(
-        F.col("user_id").isNotNull() & ~F.col("to_inbox") & ~(F.col("to_email") & F.col("email").isNotNull())
+        F.col("user_id").isNotNull() & ~F.col("to_inbox") & ~F.col("to_email")
     ).select("notification_id", F.col("user_id").alias("audience"), F.lit(NO_MEANS).alias("error"))
     return (
         unknown.unionByName(silent)
@@ -163,8 +165,9 @@ def email_outcomes(deliveries: DataFrame, receipts: DataFrame | None = None) ->
     """Outcome of each e-mail delivery.
 
     Without a mail webhook (no ``receipts``) deliverable types fail retryably.
-    With one, each delivery takes the webhook's reply for its key: ``sent`` is
-    delivered, ``error`` failed, and a missing reply a retryable failure.
+    With one, each delivery takes the webhook's latest reply for its key, with the
+    reply's error.  A missing reply, or one with another status than ``sent``,
+    ``error`` or ``retry``, is a retryable failure.
     """
     email = deliveries.filter(F.col("channel") == EMAIL)
     deliverable = F.col("type").isin(DELIVERABLE_TYPES)
@@ -172,21 +175,22 @@ def email_outcomes(deliveries: DataFrame, receipts: DataFrame | None = None) ->
         result = F.when(deliverable, F.lit(RETRYABLE)).otherwise(F.lit(FAILED))
         error = F.when(deliverable, F.lit(NO_WEBHOOK)).otherwise(F.lit(UNSUPPORTED_TYPE))
         return email.select(*KEY, result.alias("result"), error.alias("error"))
-    replies = receipts.select(
-        "notification_id", "audience", F.col("status").alias("_reply"), F.col("error").alias("_reply_error")
-    ).dropDuplicates(["notification_id", "audience"])
+    latest = F.max(F.struct("receipt_id", "status", "error")).alias("_last")
+    replies = receipts.groupBy("notification_id", "audience").agg(latest).select(
+        "notification_id", "audience", F.col("_last.status").alias("_reply"), F.col("_last.error").alias("_reply_error")
+    )
     joined = email.drop("error").join(replies, ["notification_id", "audience"], "left")
     result = (
         F.when(~deliverable, F.lit(FAILED))
         .when(F.col("_reply") == "sent", F.lit(DELIVERED))
         .when(F.col("_reply") == "error", F.lit(FAILED))
+        .when(F.col("_reply") == "retry", F.lit(POSTPONED))
         .otherwise(F.lit(RETRYABLE))
     )
     error = (
         F.when(~deliverable, F.lit(UNSUPPORTED_TYPE))
-        .when(F.col("_reply") == "sent", F.lit(""))
-        .when(F.col("_reply").isNull(), F.lit(NO_RECEIPT))
-        .otherwise(F.coalesce(F.col("_reply_error"), F.lit("")))
+        .when(F.col("_reply").isin("sent", "error", "retry"), F.col("_reply_error"))
+        .otherwise(F.lit(NO_REPLY))
     )
     return joined.select(*KEY, result.alias("result"), error.alias("error"))
 
@@ -203,7 +207,7 @@ def advance_retries(outcomes: DataFrame, states: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("result") == DELIVERED, F.lit("sent"))
         .when(F.col("result") == FAILED, F.lit("error"))
-        .when(prior < RETRY_LIMIT, F.lit("retry"))
+        .when((F.col("result") == POSTPONED) | (prior < RETRY_LIMIT), F.lit("retry"))
         .otherwise(F.lit("error"))
     )
     return joined.select(*KEY, status.alias("status"), "error", (prior + 1).cast("int").alias("attempts"))

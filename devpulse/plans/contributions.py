@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from devpulse.operators import contributions as ops
 from devpulse.sources import events as feed
+from devpulse.session import run_dir
 from devpulse.sources.tables import Catalog
 
 
@@ -34,10 +35,7 @@ class ContributionState:
 
 
 def _events_on_project_repos(github_events: DataFrame, names: DataFrame) -> DataFrame:
-    # Events of repos no project lists can never count, so they are dropped
-    # before the feed is shuffled; the repo list is small and broadcast when
-    # its measured size allows.
-    return feed.timed_events(github_events).join(ops.project_repos(names), "repo_name", "left_semi")
+    return feed.timed_events(github_events, ops.project_repos(names))
 
 
 def compute_contributions(
@@ -50,7 +48,9 @@ def compute_contributions(
     names = ops.project_repo_names(projects)
     events = _events_on_project_repos(github_events, names)
     stored = ops.stored_project_rows(repositories, users, names)
-    deltas = ops.contribution_deltas(ops.events_after_high_water(stored, events))
+    # Events under a shared login belong to its smallest user id only.
+    owned = stored.join(ops.login_owners(users), ["login", "user_id"], "left_semi")
+    deltas = ops.contribution_deltas(ops.events_after_high_water(owned, events))
     advanced = ops.update_repositories(repositories, deltas)
     new = ops.new_contributions(ops.contribution_stats(events), users, names, repositories)
     next_repositories = ops.insert_repositories(advanced, new)
@@ -73,13 +73,17 @@ def reply_rows(
     return ops.contribution_rows(users, ops.flag_new_rows(in_scope, repositories))
 
 
-def run_contributions(catalog: Catalog) -> DataFrame:
-    """Advance and extend contribution state; write the next versions; return the reply."""
+def run_contributions(catalog: Catalog, events: DataFrame | None = None) -> DataFrame:
+    """Advance and extend contribution state; write the next versions; return the reply.
+
+    ``events`` are the landed events of this run, by default the whole feed.
+    """
+    events = catalog.github_events if events is None else events
     users = catalog.users
     projects = catalog.projects
     repositories = catalog.repositories
     state = compute_contributions(
-        users, projects, repositories, catalog.github_events, catalog.project_repositories
+        users, projects, repositories, events, catalog.project_repositories
     )
     catalog.save("event_rejects", state.rejects)
     written = catalog.save("repositories", state.repositories)
@@ -96,6 +100,23 @@ def user_contributions(spark: SparkSession, root: str) -> DataFrame:
     return run_contributions(Catalog(spark, root))
 
 
+def monthly_contribution_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Advance contribution state month by month of landing; return the last repositories table.
+
+    Each run opens the store anew and continues from the last finished run.
+    """
+    store = run_dir(spark, "monthly")
+    days = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86400).cast("int"))
+    month = F.date_trunc("month", days.cast("timestamp_ntz")).cast("date")
+    landed = Catalog(spark, root).github_events
+    for row in landed.select(month.alias("month")).distinct().orderBy("month").collect():  # one row a month
+        catalog = Catalog(spark, root, store)
+        run_contributions(catalog, landed.filter(month == F.lit(row.month)))
+        catalog.finish()
+    columns = ["user_id", "repo_name", "repo_id", "commits", "first_contribution", "last_contribution"]
+    return Catalog(spark, root, store).repositories.select(*columns)
+
+
 def contribution_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per login and repo over the whole feed: events, oldest, newest, newest repo id."""
     return ops.contribution_stats(feed.timed_events(Catalog(spark, root).github_events))
@@ -143,7 +164,9 @@ def update_repositories(spark: SparkSession, root: str) -> DataFrame:
     """The repositories table with stored rows advanced by their deltas (written)."""
     catalog = Catalog(spark, root)
     stored, events = _stored_and_events(catalog)
-    deltas = ops.contribution_deltas(ops.events_after_high_water(stored, events))
+    # Events under a shared login belong to its smallest user id only.
+    owned = stored.join(ops.login_owners(users), ["login", "user_id"], "left_semi")
+    deltas = ops.contribution_deltas(ops.events_after_high_water(owned, events))
     return catalog.save("repositories", ops.update_repositories(catalog.repositories, deltas))
 
 
@@ -186,7 +209,9 @@ def union_contributions(spark: SparkSession, root: str) -> DataFrame:
     names = ops.project_repo_names(catalog.projects)
     events = _events_on_project_repos(catalog.github_events, names)
     stored = ops.stored_project_rows(repositories, users, names)
-    deltas = ops.contribution_deltas(ops.events_after_high_water(stored, events))
+    # Events under a shared login belong to its smallest user id only.
+    owned = stored.join(ops.login_owners(users), ["login", "user_id"], "left_semi")
+    deltas = ops.contribution_deltas(ops.events_after_high_water(owned, events))
     advanced = ops.stored_project_rows(ops.update_repositories(repositories, deltas), users, names)
     new = ops.new_contributions(ops.contribution_stats(events), users, names, repositories)
     return ops.union_contributions(new, advanced)

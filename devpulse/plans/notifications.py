@@ -10,6 +10,7 @@ reproducible; left out, it is the current time.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -22,10 +23,6 @@ from devpulse.operators import inbox as inb
 from devpulse.functions.times import instant_literal, utc_date
 from devpulse.sources.tables import Catalog
 
-# Ticks stop once nothing is left to deliver; without a webhook every delivery
-# settles within three ticks, so this bound is only a guard.
-MAX_TICKS = 10
-
 
 def now_column(now: dt.datetime | None) -> Column:
     """``now`` as a timestamp literal (naive means UTC); the current time when None."""
@@ -112,9 +109,13 @@ def dispatch_notifications(spark: SparkSession, root: str, now: dt.datetime | No
     return run_tick(Catalog(spark, root), now)
 
 
-def run_until_settled(
-    catalog: Catalog, start: dt.datetime | None = None, max_ticks: int = MAX_TICKS
-) -> DataFrame:
+def dispatch_with_webhook(spark: SparkSession, root: str, now: dt.datetime | None = None) -> DataFrame:
+    """One delivery tick whose e-mail outcomes are the mail webhook's landed replies."""
+    catalog = Catalog(spark, root)
+    return run_tick(catalog, now, catalog.email_receipts)
+
+
+def run_until_settled(catalog: Catalog, start: dt.datetime | None = None) -> DataFrame:
     """Ticks until no notification is pending or retrying, or a tick changes nothing.
 
     Tick k runs at ``start`` plus k-1 days.  Returns every key any tick
@@ -122,7 +123,7 @@ def run_until_settled(
     """
     start = start or dt.datetime.now(dt.timezone.utc)
     touched: DataFrame | None = None
-    for k in range(max_ticks):
+    for k in itertools.count():  # a delivery settles within three ticks
         ticked = run_tick(catalog, start + dt.timedelta(days=k))
         keys = ticked.select(*dlv.KEY)
         touched = keys if touched is None else touched.unionByName(keys)
@@ -300,7 +301,7 @@ def expand_all_audience(spark: SparkSession, root: str) -> DataFrame:
     """Every announcement times every user."""
     catalog = Catalog(spark, root)
     dropped = _dropped(catalog)
-    return aud.expand_all_audience(dropped, catalog.users, aud.can_broadcast_announcements(dropped))
+    return aud.expand_all_audience(dropped, catalog.users)
 
 
 def expand_audience(spark: SparkSession, root: str) -> DataFrame:
@@ -308,7 +309,7 @@ def expand_audience(spark: SparkSession, root: str) -> DataFrame:
     catalog = Catalog(spark, root)
     dropped = _dropped(catalog)
     members = aud.hackathon_member_rows(catalog.hackathons, catalog.projects)
-    return aud.expand_audience(dropped, catalog.users, members, aud.can_broadcast_announcements(dropped))
+    return aud.expand_audience(dropped, catalog.users, members)
 
 
 def encode_audience(spark: SparkSession, root: str) -> DataFrame:

@@ -37,7 +37,7 @@ undeliverable AS (
     SELECT notification_id, token AS audience, 'User not found' AS error FROM ch WHERE user_id IS NULL
     UNION ALL
     SELECT notification_id, user_id, 'No notification means enabled' FROM ch
-    WHERE user_id IS NOT NULL AND NOT to_inbox AND NOT (to_email AND email IS NOT NULL)
+    WHERE user_id IS NOT NULL AND NOT to_inbox AND NOT to_email
   ) GROUP BY notification_id, audience
 ),
 candidates AS (

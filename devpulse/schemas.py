@@ -175,6 +175,7 @@ TEMPLATES = _struct(("id", StringType()), ("template", StringType()))
 READ_RECEIPTS = _struct(("user_id", StringType()), ("notification_id", LongType()))
 
 EMAIL_RECEIPTS = _struct(
+    ("receipt_id", LongType()),
     ("notification_id", LongType()),
     ("audience", StringType()),
     ("status", StringType()),

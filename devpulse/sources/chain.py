@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import StructType
+
 from devpulse import schemas
+from devpulse.functions.json import strict_json
 
 DEPLOYMENTS = "deployments"
 TRANSACTION = "transaction"
@@ -23,12 +26,17 @@ TRANSACTION = "transaction"
 # each body is parsed once.
 
 
+def _object(body: Column, schema: StructType) -> Column:
+    kind = schema.simpleString().removesuffix(">") + ",_end:boolean>"
+    return strict_json(body, kind, '{"_end":true}', lambda last: last.getField("_end"))
+
+
 def _contracts(body: Column) -> Column:
-    return F.from_json(body, schemas.DEPLOYMENTS_BODY).getField("contracts")
+    return _object(body, schemas.DEPLOYMENTS_BODY).getField("contracts")
 
 
 def _transaction(body: Column) -> Column:
-    return F.from_json(body, schemas.TRANSACTION_BODY).getField("nativeTransaction")
+    return _object(body, schemas.TRANSACTION_BODY).getField("nativeTransaction")
 
 
 def _usable_transaction(tx: Column) -> Column:
@@ -41,6 +49,11 @@ def ingest_deployments(responses: DataFrame) -> DataFrame:
     Uses ok ``deployments`` replies with a non-empty key and a body holding a
     contracts list; polls of the same wallet merge.  Keys compare exactly.
     """
+    return listed_contracts(responses).select("chain_id", "account", "address").distinct()
+
+
+def listed_contracts(responses: DataFrame) -> DataFrame:
+    """Every listing of a contract, with the reply's ``fetched_at`` and ``response_id``."""
     listed = (
         responses.filter(
             (F.col("kind") == DEPLOYMENTS)
@@ -48,14 +61,12 @@ def ingest_deployments(responses: DataFrame) -> DataFrame:
             & F.col("key").isNotNull()
             & (F.col("key") != "")
         )
-        .select("chain_id", F.col("key").alias("account"), _contracts(F.col("body")).alias("contracts"))
-        .select("chain_id", "account", F.explode("contracts").alias("contract"))
-    )
-    return (
-        listed.select("chain_id", "account", F.col("contract.address").alias("address"))
-        .filter(F.col("address").isNotNull())
-        .dropDuplicates(["chain_id", "account", "address"])
+        .select("chain_id", F.col("key").alias("account"), _contracts(F.col("body")).alias("contracts"), "fetched_at", "response_id")
+        .select("chain_id", "account", F.explode("contracts").alias("contract"), "fetched_at", "response_id")
     )
+    return listed.select(
+        "chain_id", "account", F.col("contract.address").alias("address"), "fetched_at", "response_id"
+    ).filter(F.col("address").isNotNull())
 
 
 def ingest_deployment_txs(responses: DataFrame) -> DataFrame:
@@ -64,7 +75,12 @@ def ingest_deployment_txs(responses: DataFrame) -> DataFrame:
     Of several usable replies for one contract the latest ``fetched_at`` wins,
     ties to the greatest ``response_id``.  The block time is kept unscaled.
     """
-    usable = (
+    return latest_lookups(usable_lookups(responses))
+
+
+def usable_lookups(responses: DataFrame) -> DataFrame:
+    """Every usable lookup of a contract: ``chain_id, address`` and the ``reply``."""
+    return (
         responses.filter((F.col("kind") == TRANSACTION) & (F.col("ok") == F.lit(True)))
         .select("chain_id", "key", "fetched_at", "response_id", _transaction(F.col("body")).alias("tx"))
         .filter(_usable_transaction(F.col("tx")))
@@ -79,7 +95,11 @@ def ingest_deployment_txs(responses: DataFrame) -> DataFrame:
             ).alias("reply"),
         )
     )
-    latest = usable.groupBy("chain_id", "address").agg(F.max("reply").alias("reply"))
+
+
+def latest_lookups(lookups: DataFrame) -> DataFrame:
+    """The latest reply for each contract."""
+    latest = lookups.groupBy("chain_id", "address").agg(F.max("reply").alias("reply"))
     return latest.select(
         "chain_id",
         "address",

@@ -90,11 +90,12 @@ def event_time_rejects(events: DataFrame) -> DataFrame:
     )
 
 
-def timed_events(events: DataFrame) -> DataFrame:
+def timed_events(events: DataFrame, repos: DataFrame | None = None) -> DataFrame:
     """Events the contribution jobs count: one per distinct id whose time parses.
 
     Columns ``id, type, login, repo_id, repo_name, event_ms``.  Of several
-    parseable landings of an id the earliest is used.
+    parseable landings of an id the earliest is used.  With ``repos``, events elsewhere
+    are dropped before the feed is shuffled; all landings of an event name one repo.
     """
     flat = events.select(
         "id",
@@ -105,5 +106,7 @@ def timed_events(events: DataFrame) -> DataFrame:
         event_millis(F.col("created_at")).alias("event_ms"),
         "fetched_at",
     ).filter(F.col("event_ms").isNotNull())
+    if repos is not None:
+        flat = flat.join(repos, "repo_name", "left_semi")
     columns = ["id", "type", "login", "repo_id", "repo_name", "event_ms", "fetched_at"]
     return earliest_per_id(flat, columns).drop("fetched_at")

@@ -12,8 +12,11 @@ be reading.  ``Catalog`` hands out the newest version of each table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
 from devpulse import schemas
@@ -88,6 +91,9 @@ OPTIONAL_TABLES = {
 }
 
 
+RUNS = "number long, tables map<string,string>"
+
+
 class Catalog:
     """Stored tables under ``root`` plus the versions this run has written.
 
@@ -96,6 +102,9 @@ class Catalog:
     next version into a folder of its own under the store folder, which is
     created below the session's shared folder unless one is given, and returns
     the saved rows read back, which also cuts the lineage.
+
+    ``finish()`` makes what a run saved the state that later catalogs on the same
+    store start from.  Tables of a run that broke off are never seen by others.
     """
 
     def __init__(self, spark: SparkSession, root: str, store: str | None = None):
@@ -105,6 +114,26 @@ class Catalog:
         self._current: dict[str, str] = {}
         self._version: dict[str, int] = {}
         self._checked: dict[str, DataFrame] = {}
+        self._run = uuid.uuid4().hex
+        if store:
+            last = self._finished()
+            self._current = last["tables"] if last else {}
+
+    def _finished(self) -> Row | None:
+        """The last finished run on this store: its number and each table's folder."""
+        try:
+            runs = self.spark.read.schema(RUNS).parquet(f"{self.store}/runs")
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            return None
+        return runs.orderBy(F.desc("number")).first()
+
+    def finish(self) -> None:
+        """Record this run as complete, with the newest version of each table."""
+        last = self._finished()
+        run = self.spark.createDataFrame([(last["number"] + 1 if last else 1, self._current)], RUNS)
+        run.coalesce(1).write.mode("append").parquet(f"{self.store}/runs")
 
     @property
     def store(self) -> str:
@@ -132,7 +161,7 @@ class Catalog:
         key = f"work/{name}"
         version = self._version.get(key, 0) + 1
         self._version[key] = version
-        return f"{self.store}/work/{name}/v{version:05d}"
+        return f"{self.store}/work/{name}/{self._run}-{version:05d}"
 
     def keep(self, name: str, df: DataFrame) -> DataFrame:
         """Save ``df`` to a new work folder and return it read back (lineage cut)."""
@@ -146,7 +175,7 @@ class Catalog:
 
     def save(self, name: str, df: DataFrame) -> DataFrame:
         version = self._version.get(name, 0) + 1
-        path = f"{self.store}/{name}/v{version:05d}"
+        path = f"{self.store}/{name}/{self._run}-{version:05d}"
         columns = [f.name for f in schemas.TABLES[name].fields]
         df.select(*columns).write.mode("errorifexists").parquet(path)
         self._version[name] = version

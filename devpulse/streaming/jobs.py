@@ -44,15 +44,13 @@ def read_feed(
 ) -> DataFrame:
     """Stream a feed with the declared schema of table ``name``.
 
-    By default the ``{name}*.parquet`` files directly under ``root``; with
-    ``feed``, every Parquet file landing in that folder.
+    By default the table ``{name}`` under ``root``, a file or a folder of part files;
+    with ``feed``, every Parquet file landing in that folder.
     """
     reader = spark.readStream.schema(schemas.TABLES[name])
-    if feed is None:
-        reader = reader.option("pathGlobFilter", f"{name}*.parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(feed or root)
+    return reader.parquet(feed or f"{root.rstrip('/')}/{name}*.parquet")
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, trigger: dict) -> StreamingQuery:
@@ -150,8 +148,11 @@ def stream_contributions(
 
 # Contract store -------------------------------------------------------------
 
-_LISTINGS = "chain_id bigint, account string, address string"
-_TXS = "chain_id bigint, address string, deployer_address string, timestamp bigint"
+_LISTINGS = "chain_id bigint, account string, address string, fetched_at timestamp, response_id bigint"
+_LOOKUPS = (
+    "chain_id bigint, address string, "
+    "reply struct<fetched_at:timestamp,response_id:bigint,deployer_address:string,timestamp:bigint>"
+)
 
 
 def stream_contracts(
@@ -167,27 +168,25 @@ def stream_contracts(
     Listings and usable transaction lookups are kept as they arrive, so a
     contract is stored as soon as both halves have arrived, in any order.
     Only contracts whose halves arrived in this batch are considered, and each
-    ``(chain_id, address)`` is appended once.
+    ``(chain_id, address)`` is appended once, with the latest lookup by then.
     """
     log = BatchLog(spark, out)
     stored = read_table(spark, root, "contracts")
     listing_schema = spark.createDataFrame([], _LISTINGS).schema
-    tx_schema = spark.createDataFrame([], _TXS).schema
+    tx_schema = spark.createDataFrame([], _LOOKUPS).schema
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        listings = chain.ingest_deployments(batch)
-        txs = chain.ingest_deployment_txs(batch)
-        touched = listings.select("chain_id", "address").unionByName(txs.select("chain_id", "address")).distinct()
+        listings = chain.listed_contracts(batch)
+        txs = chain.usable_lookups(batch)
+        key = ["chain_id", "address"]
+        touched = listings.select(*key).unionByName(txs.select(*key)).distinct()
         all_listings = log.read_before("listings", listing_schema, batch_id).unionByName(listings)
-        earlier_txs = log.read_before("txs", tx_schema, batch_id).join(
-            txs.select("chain_id", "address"), ["chain_id", "address"], "left_anti"
-        )
-        all_txs = earlier_txs.unionByName(txs)
+        all_txs = log.read_before("txs", tx_schema, batch_id).unionByName(txs)
         store = stored.select(*contract_ops.CONTRACT_FIELDS).unionByName(
             log.read_before("appended", schemas.CONTRACTS, batch_id).select(*contract_ops.CONTRACT_FIELDS)
         )
-        candidates = contract_ops.enrich_deployments(
-            all_listings.join(touched, ["chain_id", "address"], "left_semi"), all_txs
+        candidates = contract_ops.completed_contracts(
+            all_listings.join(touched, key, "left_semi"), all_txs.join(touched, key, "left_semi")
         )
         unseen = contract_ops.unseen_contracts(candidates, store)
         added = contract_ops.insert_contracts(stored.limit(0), unseen)
@@ -240,8 +239,10 @@ class DispatchStream:
 
     The clock is a ``rate-micro-batch`` source, which yields a batch on every
     trigger even when nothing new arrived, so retries keep advancing.  Batch
-    ``k`` reads the queue and states written by the last committed batch
-    before it (the stored tables at first) and writes the next ones.
+    ``k`` reads the states written by the last committed batch before it (the
+    stored ones at first) and writes the next ones.  The queue table is read anew at
+    every tick, so notifications that joined it since the last tick take part.  A tick
+    that has nothing to deliver writes nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str, out: str, checkpoint: str):
@@ -249,15 +250,18 @@ class DispatchStream:
         self.root = root
         self.log = BatchLog(spark, out)
         self.checkpoint = checkpoint
+        self.idle = False  # whether the last tick found nothing to deliver
         self.users = read_table(spark, root, "users")
         shared_dir(spark)
 
     def state(self, before: int | None = None) -> tuple[DataFrame, DataFrame]:
         last = self.log.last_batch(before=before)
+        queue = read_table(self.spark, self.root, "notifications")
         if last is None:
-            return read_table(self.spark, self.root, "notifications"), read_table(self.spark, self.root, "delivery_states")
+            return queue, read_table(self.spark, self.root, "delivery_states")
+        ticked = self.log.read_batch("notifications", schemas.NOTIFICATIONS, last)
         return (
-            self.log.read_batch("notifications", schemas.NOTIFICATIONS, last),
+            ticked.unionByName(queue.join(ticked.select("id"), "id", "left_anti").select(*ticked.columns)),
             self.log.read_batch("delivery_states", schemas.DELIVERY_STATES, last),
         )
 
@@ -266,6 +270,9 @@ class DispatchStream:
         tick = plan_tick(notifications, states, self.users, dt.datetime.now(dt.timezone.utc))
         # The tick's rows feed four writes; a reliable checkpoint computes them once.
         ticked = tick.ticked.select(*TICK_COLUMNS).checkpoint(eager=True)
+        self.idle = ticked.isEmpty()
+        if self.idle:
+            return
         statuses = dlv.notification_status(dlv.channel_status(ticked, states, tick.unsent))
         self.log.write(
             batch_id,
@@ -281,10 +288,6 @@ class DispatchStream:
         clock = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
         return _run(clock, self.tick, self.checkpoint, {"processingTime": interval})
 
-    def settled(self) -> bool:
-        notifications, _ = self.state()
-        return dlv.unsent_notifications(notifications).limit(1).count() == 0
-
     def final_rows(self) -> DataFrame:
         """Final state of every key any tick touched."""
         _, states = self.state()
@@ -305,18 +308,14 @@ def stream_dispatch(
     out: str,
     checkpoint: str,
     interval: str = TICK_INTERVAL,
-    timeout_s: float = 3600.0,
 ) -> DataFrame:
-    """Tick until the queue is settled, then stop; return every touched key's final state."""
+    """Tick until nothing is left to deliver, then stop; return every touched key's final state."""
     stream = DispatchStream(spark, root, out, checkpoint)
     query = stream.start(interval)
-    deadline = time.monotonic() + timeout_s
     try:
-        while time.monotonic() < deadline:
+        while not stream.idle:
             if query.exception() is not None:
                 raise query.exception()
-            if stream.log.last_batch() is not None and stream.settled():
-                break
             time.sleep(0.5)
     finally:
         query.stop()

@@ -150,7 +150,7 @@ def test_stream_dispatch_equals_ticks_until_settled(spark, scratch):
         time.sleep(0.5)
     query.stop()
     assert stream.log.last_batch() is not None
-    settled = jobs.stream_dispatch(spark, root, scratch + "/out", scratch + "/checkpoint", "1 second", timeout_s=300)
+    settled = jobs.stream_dispatch(spark, root, scratch + "/out", scratch + "/checkpoint", "1 second")
     batch = run_until_settled(Catalog(spark, root, store=scratch + "/store"), dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc))
     columns = ["channel", "notification_id", "audience", "status", "error", "attempts"]
     assert key(settled, *columns) == key(batch, *columns)
