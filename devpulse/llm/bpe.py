@@ -22,9 +22,9 @@ from devpulse.llm.common import read
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-WORDS_AT_ONCE = 40000
+WORDS_AT_ONCE = 20000
 LONG_WORD = 256
-KNOWN_WORDS = 300000
+KNOWN_WORDS = 150000
 
 ENCODE = """
 WITH RECURSIVE step(word, ids) AS (
@@ -63,7 +63,7 @@ class Codec:
         import duckdb
 
         self.ranks = ranks
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "256MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "160MB"})
         self.bytes = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
         rows = [
             (ranks[token[:i]] << 32 | ranks[token[i:]], rank)
@@ -145,8 +145,8 @@ def round_trips(docs: DataFrame, ranks: dict[bytes, int], with_ids: bool = False
         split, codec = regex.compile(PATTERN).findall, Codec(shared.value)
         known: dict[str, tuple] = {}
         for whole in batches:
-            for at in range(0, whole.num_rows, 1500):
-                batch = whole.slice(at, 1500)
+            for at in range(0, whole.num_rows, 500):
+                batch = whole.slice(at, 500)
                 texts = [split(x.as_py() or "") for x in batch.column("text")]
                 new = list({w for words in texts for w in words if w not in known})
                 ids = codec.encode([w.encode() for w in new])
