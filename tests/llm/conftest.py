@@ -23,16 +23,3 @@ def odd_docs(spark):
     ]
     # `fp`, `size` and `node` clash with names that the operators use themselves.
     return spark.createDataFrame([(*r, 0, "s", 1.5) for r in rows], "doc_id long, text string, source string, lang string, fp int, size string, node double")
-
-
-def connected(nodes, pairs):
-    """Smallest node reachable from each node, by plain repetition."""
-    least = {n: n for n in nodes}
-    changed = True
-    while changed:
-        changed = False
-        for a, b in pairs:
-            low = min(least[a], least[b])
-            changed |= least[a] != low or least[b] != low
-            least[a] = least[b] = low
-    return least

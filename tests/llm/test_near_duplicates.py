@@ -7,7 +7,7 @@ import hashlib
 import numpy as np
 import xxhash
 
-from conftest import connected
+from graphs import connected
 from devpulse.llm import common, embeddings, minhash, simhash
 
 
