@@ -19,7 +19,7 @@ from urllib.parse import quote, unquote
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devpulse.llm.common import mounted_dir, read, saved
@@ -37,16 +37,19 @@ class BadRecord(ValueError):
     """A record that is cut off or disagrees with its own headers."""
 
 
-def record_id(page_id: int) -> str:
-    return f"<{uuid.UUID(int=page_id % (1 << 128)).urn}>"
+def record_id(page_id: int | None) -> str:
+    """The page's id as a URN; a page without one gets a random URN."""
+    return f"<{(uuid.uuid4() if page_id is None else uuid.UUID(int=page_id % (1 << 128))).urn}>"
 
 
-def page_of(urn: str) -> int:
+def page_of(urn: str) -> int | None:
+    """The 64-bit page id that a URN stands for; random URNs stand for none."""
     number = uuid.UUID(urn.strip("<>")).int
-    return number - (1 << 128) if number >> 127 else number
+    signed = number - (1 << 128) if number >> 127 else number
+    return signed if -(1 << 63) <= signed < 1 << 63 else None
 
 
-def encode_record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def encode_record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
     """A response, or a revisit that keeps the HTTP headers but not the payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
@@ -156,26 +159,31 @@ def read_archive(path: str) -> Iterator[tuple]:
             data = data or file.read(1 << 20)
 
 
+def digest_of(html: str) -> Column:
+    return F.sha1(F.col(html).cast("binary"))
+
+
 def find_revisits(pages: DataFrame) -> DataFrame:
-    """Pages that repeat another's payload of at least 1,000 bytes: ``revisit_id, refers_to``.
+    """Pages that repeat another's payload of at least 1,000 bytes: ``revisit_id, payload, refers_to``.
 
-    Of equal payloads the page with the largest id holds the content.  Digests are
-    counted per task before the shuffle, so a payload shared by very many pages costs
-    no task more than its number of copies of a 40-byte digest.
+    ``payload`` is the payload's digest, since rows that share an id may differ in it.
+    Of equal payloads the page with the largest id holds the content, in each of its
+    rows; where no page has an id, all do.  Digests are counted per task before the
+    shuffle, so a payload shared by very many pages costs no task more than its number
+    of copies of a 40-byte digest.
     """
-    html = F.coalesce("html", F.lit("")).cast("binary")
-    large = saved(pages.where(F.octet_length("html") >= REVISIT_FROM_BYTES).select("page_id", F.sha1(html).alias("digest")), "digests")
-    holders = large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("pages"))
-    holders = saved(holders.where("pages > 1").drop("pages"), "holders")
-    pairs = large.join(holders, "digest").where("page_id <> refers_to")
-    return saved(pairs.select(F.col("page_id").alias("revisit_id"), "refers_to").distinct(), "revisits")
+    large = saved(pages.where(F.octet_length("html") >= REVISIT_FROM_BYTES).select("page_id", digest_of("html").alias("payload")), "digests")
+    holders = large.groupBy("payload").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("pages"))
+    holders = saved(holders.where("pages > 1 and refers_to is not null").drop("pages"), "holders")
+    pairs = large.join(holders, "payload").where("not page_id <=> refers_to")
+    return saved(pairs.select(F.col("page_id").alias("revisit_id"), "payload", "refers_to").distinct(), "revisits")
 
 
 def write_archives(pages: DataFrame) -> DataFrame:
     """Write one record per row of ``pages`` (``page_id, url, html``); list the archives.
 
-    Null html counts as empty, a null url is left out, and rows without a ``page_id``
-    are refused.  A task that runs again writes new files, and only those of the
+    Null html counts as empty, a null url is left out, and a null ``page_id`` is read
+    back as null.  Every row gets a record, repeated rows too.  A task that runs again writes new files, and only those of the
     attempt that counted are listed.
     """
     folder = mounted_dir(pages.sparkSession, "archives")
@@ -198,7 +206,8 @@ def write_archives(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"archive": [archive.path], "records": [archive.records]})
 
     rows = pages.select(F.col("page_id").cast("long"), "url", "html")
-    rows = rows.join(find_revisits(rows), F.col("page_id") == F.col("revisit_id"), "left")
+    same = F.col("page_id").eqNullSafe(F.col("revisit_id")) & (digest_of("html") == F.col("payload"))
+    rows = rows.join(find_revisits(rows), same, "left")
     return saved(rows.select("page_id", "url", "html", "refers_to").mapInArrow(run, "archive string, records long"), "manifest")
 
 

@@ -142,6 +142,19 @@ def test_archives_round_trip(pages):
     assert warc.read_archives(warc.write_archives(pages.limit(0))).count() == 0
 
 
+def test_archives_of_pages_with_missing_and_repeated_ids(spark):
+    big, other = "a" * 1200, "b" * 1200
+    rows = [(None, big), (None, "short"), (5, big), (5, other), (9, big), (9, big), (None, "c" * 1200), (None, "c" * 1200)]
+    pages = spark.createDataFrame([(i, "u", html) for i, html in rows], "page_id long, url string, html string")
+    records = warc.read_archives(warc.write_archives(pages)).collect()
+    digest = {hashlib.sha1(html.encode()).hexdigest(): html[0] for _, html in rows}
+    got = sorted((r.page_id or 0, digest[r.payload_digest], r.record_type, r.refers_to or 0) for r in records)
+    assert got == [
+        (0, "a", "revisit", 9), (0, "c", "response", 0), (0, "c", "response", 0), (0, "s", "response", 0),
+        (5, "a", "revisit", 9), (5, "b", "response", 0), (9, "a", "response", 0), (9, "a", "response", 0),
+    ]
+
+
 def test_damaged_archive_is_refused(scratch):
     archive = warc.ArchiveWriter(scratch)
     payload = b"made up for this test"
