@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from devpulse.operators.contributions import project_repo_names
+from devpulse.session import run_dir
 
 PAGE_SIZE = 1000
 
@@ -89,19 +90,50 @@ def resolve_scope(
     )
 
 
+def requested(
+    users: DataFrame,
+    projects: DataFrame,
+    repositories: DataFrame,
+    logins: DataFrame | None = None,
+    names: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """The users and projects that a request covers.
+
+    A list that is not given counts as empty, and ``resolve_scope`` fills it.
+    Without project names, projects that have no name are covered too.
+    """
+    if logins is None and names is None:
+        return users, projects
+    spark = users.sparkSession
+    logins = spark.createDataFrame([], "login string") if logins is None else logins
+    names = spark.createDataFrame([], "name string") if names is None else names
+    scope = resolve_scope(users, projects, repositories, logins, names)
+
+    def covered(table: DataFrame, kind: str, column: str) -> DataFrame:
+        wanted = scope.filter(F.col("kind") == kind).select(F.col("value").alias(column))
+        return table.join(wanted, column, "left_semi").select(*table.columns)
+
+    some = projects if _clean(names, "name").isEmpty() else covered(projects, "project", "project_name")
+    return covered(users, "login", "github_user_name"), some
+
+
 def number_in_order(df: DataFrame, *order: str, name: str = "pos") -> DataFrame:
     """Number rows 1..n in ``order`` without moving them all into one task.
 
     Rows are range-partitioned and sorted within partitions; each row's place
     is its partition's offset (from a table of per-partition counts, one row
-    per partition) plus its place inside the partition.
+    per partition) plus its place inside the partition.  The partitioned rows are
+    saved first, so that counts and places come from one and the same partitioning.
     """
-    ordered = (
+    placed = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
     )
+    path = run_dir(df.sparkSession, "numbered")
+    placed.write.parquet(path)
+    ordered = df.sparkSession.read.schema(placed.schema).parquet(path)
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",

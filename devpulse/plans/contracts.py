@@ -43,12 +43,26 @@ def compute_contracts(responses: DataFrame, contracts: DataFrame) -> ContractSta
     )
 
 
-def run_contracts(catalog: Catalog) -> DataFrame:
-    """Land replies, append unseen contracts (count checked) and return per-account rows."""
+def replies_for(responses: DataFrame, wallets: DataFrame) -> DataFrame:
+    """Replies without the contract lists of wallets other than ``wallets``.
+
+    ``wallets`` has ``account`` and, to ask for single chains, ``chain_id``.
+    """
+    lists = F.col("kind") == "deployments"
+    wanted = wallets.withColumnRenamed("account", "key")
+    own = responses.filter(lists).join(wanted, wanted.columns, "left_semi").select(*responses.columns)
+    return own.unionByName(responses.filter(~lists))
+
+
+def run_contracts(catalog: Catalog, wallets: DataFrame | None = None) -> DataFrame:
+    """Land replies, append unseen contracts (count checked) and return per-account rows.
+
+    ``wallets`` asks for some wallets only; see ``replies_for``.
+    """
     contracts = catalog.contracts
     responses = catalog.chain_responses
-    state = compute_contracts(responses, contracts)
-    catalog.save("chain_rejects", state.rejects)
+    state = compute_contracts(responses if wallets is None else replies_for(responses, wallets), contracts)
+    catalog.save("chain_rejects", chain.ingest_rejects(responses))
     # The unseen set is saved first so the append and its check see the same rows.
     unseen = catalog.keep("unseen_contracts", state.unseen)
     written = catalog.save("contracts", ops.insert_contracts(contracts, unseen))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devpulse.operators import contributions as ops
+from devpulse.operators.scope import requested
 from devpulse.sources import events as feed
 from devpulse.session import run_dir
 from devpulse.sources.tables import Catalog
@@ -74,24 +75,32 @@ def reply_rows(
     return ops.contribution_rows(users, ops.flag_new_rows(in_scope, repositories))
 
 
-def run_contributions(catalog: Catalog, events: DataFrame | None = None) -> DataFrame:
+def run_contributions(
+    catalog: Catalog,
+    events: DataFrame | None = None,
+    logins: DataFrame | None = None,
+    names: DataFrame | None = None,
+) -> DataFrame:
     """Advance and extend contribution state; write the next versions; return the reply.
 
     ``events`` are the landed events of this run, by default the whole feed.
+    ``logins`` (``login``) and ``names`` (``name``) ask for some developers and
+    projects only: the state of all others stays as it is.
     """
     events = catalog.github_events if events is None else events
-    users = catalog.users
-    projects = catalog.projects
     repositories = catalog.repositories
-    state = compute_contributions(
-        users, projects, repositories, events, catalog.project_repositories
-    )
-    catalog.save("event_rejects", state.rejects)
+    users, projects = requested(catalog.users, catalog.projects, repositories, logins, names)
+    asked = events
+    if logins is not None or names is not None:
+        known = users.select(F.col("github_user_name").alias("_login"))
+        asked = events.join(known, F.col("actor.login") == F.col("_login"), "left_semi")
+    state = compute_contributions(users, projects, repositories, asked, catalog.project_repositories)
+    catalog.save("event_rejects", feed.event_time_rejects(events))
     written = catalog.save("repositories", state.repositories)
-    # Links and the reply start from the written table, not the event plan.
-    links = ops.link_project_repositories(
-        written, ops.repo_owner_project(state.names), catalog.project_repositories
-    )
+    # Links and the reply start from the written table, not the event plan.  A repo's
+    # owner is chosen among all projects, whatever was asked for.
+    owners = ops.repo_owner_project(ops.project_repo_names(catalog.projects))
+    links = ops.link_project_repositories(written, owners, catalog.project_repositories)
     catalog.save("project_repositories", links)
     return reply_rows(written, repositories, users, state.names)
 
@@ -166,7 +175,7 @@ def update_repositories(spark: SparkSession, root: str) -> DataFrame:
     catalog = Catalog(spark, root)
     stored, events = _stored_and_events(catalog)
     # Events under a shared login belong to its smallest user id only.
-    owned = stored.join(ops.login_owners(users), ["login", "user_id"], "left_semi")
+    owned = stored.join(ops.login_owners(catalog.users), ["login", "user_id"], "left_semi")
     deltas = ops.contribution_deltas(ops.events_after_high_water(owned, events))
     return catalog.save("repositories", ops.update_repositories(catalog.repositories, deltas))
 

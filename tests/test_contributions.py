@@ -178,3 +178,40 @@ def test_newest_repo_id_ties_to_greatest_numeric_id(spark):
     )
     stats = ops.contribution_stats(feed.timed_events(events)).first()
     assert stats["repo_id"] == "2" and stats["commits"] == 2
+
+
+def test_request_leaves_other_state_alone(spark, scratch):
+    root = write_tables(
+        spark,
+        scratch + "/in",
+        {
+            "users": [user("u1", "ann", address="0xa"), user("u2", "bob", address="0xb"), user("u3", "cat")],
+            "projects": [project("p1", "o/a, o/b", name="Alpha"), project("p2", "o/b", name="Beta"), project("p3", "o/c")],
+            "repositories": [stored("r1", "u1", "o/a", 3, 100, 300), stored("r2", "u2", "o/a", 5, 100, 300)],
+            "github_events": [
+                event("1", "ann", "o/a", "400"),
+                event("2", "bob", "o/a", "400"),
+                event("3", "ann", "o/b", "200"),
+                event("4", "ann", "o/c", "200"),
+                event("5", "cat", "o/a", "not a time"),
+            ],
+        },
+    )
+    logins = spark.createDataFrame([("ann",), ("nobody",), (None,)], "login string")
+    names = spark.createDataFrame([("Alpha",)], "name string")
+
+    def state_after(store, **request):
+        catalog = Catalog(spark, root, store=scratch + store)
+        reply = rows_of(run_contributions(catalog, **request), "login", "repo_name", "commits")
+        assert [r["id"] for r in catalog.event_rejects.collect()] == ["5"]
+        return reply, rows_of(catalog.repositories, "user_id", "repo_name", "commits"), catalog
+
+    reply, state, catalog = state_after("/both", logins=logins, names=names)
+    assert reply == [("ann", "o/a", 4), ("ann", "o/b", 1)]
+    assert state == [("u1", "o/a", 4), ("u1", "o/b", 1), ("u2", "o/a", 5)]
+    # o/b belongs to the project with the greater id, though only the other was asked for.
+    assert {r["project_id"] for r in catalog.project_repositories.filter(F.col("repo_name") == "o/b").collect()} == {"p2"}
+    # Without names every project counts, also one that has no name.
+    assert state_after("/logins", logins=logins)[0] == [("ann", "o/a", 4), ("ann", "o/b", 1), ("ann", "o/c", 1)]
+    # Without logins the project's contributors count: those with a stored row.
+    assert state_after("/names", names=names)[0] == [("ann", "o/a", 4), ("ann", "o/b", 1), ("bob", "o/a", 6)]
