@@ -13,15 +13,14 @@ from pyspark.sql import functions as F
 from devpulse.functions.json import json_lines
 from devpulse.operators import activity as ops
 from devpulse.operators import contracts as contract_ops
-from devpulse.operators.scope import requested
 from devpulse.plans.contracts import run_contracts
-from devpulse.plans.contributions import run_contributions
+from devpulse.plans.contributions import covered, run_contributions
 from devpulse.sources.tables import Catalog
 
 
 def run_activity(catalog: Catalog, logins: DataFrame | None = None, names: DataFrame | None = None) -> DataFrame:
     """Profiles of all developers, or of those that ``logins`` and project ``names`` ask for."""
-    users, _ = requested(catalog.users, catalog.projects, catalog.repositories, logins, names)
+    users, _ = covered(catalog, logins, names)
     asks = logins is not None or names is not None
     contribution_rows = run_contributions(catalog, logins=logins, names=names)
     contract_rows = run_contracts(catalog, users.select(F.col("address").alias("account")) if asks else None)

@@ -75,6 +75,16 @@ def reply_rows(
     return ops.contribution_rows(users, ops.flag_new_rows(in_scope, repositories))
 
 
+def covered(
+    catalog: Catalog, logins: DataFrame | None = None, names: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The users and projects of a request, saved so that later steps don't resolve it again."""
+    users, projects = requested(catalog.users, catalog.projects, catalog.repositories, logins, names)
+    if logins is None and names is None:
+        return users, projects
+    return catalog.keep("requested_users", users), catalog.keep("requested_projects", projects)
+
+
 def run_contributions(
     catalog: Catalog,
     events: DataFrame | None = None,
@@ -89,7 +99,7 @@ def run_contributions(
     """
     events = catalog.github_events if events is None else events
     repositories = catalog.repositories
-    users, projects = requested(catalog.users, catalog.projects, repositories, logins, names)
+    users, projects = covered(catalog, logins, names)
     asked = events
     if logins is not None or names is not None:
         known = users.select(F.col("github_user_name").alias("_login"))
