@@ -56,8 +56,26 @@ def keyed(vectors: DataFrame, passes: int) -> DataFrame:
     return vectors.select(*kept).mapInArrow(run, "pass int, key long, label long, dims int, node long, embedding array<double>")
 
 
+def joined(pairs: np.ndarray) -> np.ndarray:
+    """At most one pair per node, with the smallest node it reaches over ``pairs``.
+
+    These pairs connect the same nodes, so a dense group sends on few of its links.
+    """
+    nodes, places = np.unique(pairs, return_inverse=True)
+    a, b = places.reshape(pairs.shape)
+    root = np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        low = np.minimum(root[a], root[b])
+        np.minimum.at(root, root[a], low)
+        np.minimum.at(root, root[b], low)
+        while (root != root[root]).any():
+            root = root[root]
+    moved = root != np.arange(len(nodes))
+    return np.stack([nodes[root[moved]], nodes[moved]])
+
+
 def window_links(vectors: DataFrame, min_cosine: float, passes: int, window: int) -> DataFrame:
-    """Pairs ``(a, b)`` of distinct vectors found close within ``window`` places in any pass.
+    """Pairs ``(a, b)`` that connect all vectors found close within ``window`` places in any pass.
 
     The sort is cut into partitions at places that differ between passes; pairs
     across a cut are left to the other passes.
@@ -81,7 +99,7 @@ def window_links(vectors: DataFrame, min_cosine: float, passes: int, window: int
             for step in range(1, min(window, b - a - 1) + 1):
                 near = np.flatnonzero(np.einsum("ij,ij->i", rows[:-step], rows[step:]) >= min_cosine) + a
                 found.append(np.stack([node[near], node[near + step]]))
-        pairs = np.unique(np.sort(np.concatenate(found or [np.zeros((2, 0), np.int64)], axis=1), axis=0), axis=1)
+        pairs = joined(np.concatenate(found or [np.zeros((2, 0), np.int64)], axis=1))
         return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
     order = ["pass", "label", "dims", "key"]
