@@ -118,3 +118,13 @@ def test_links_are_counted_across_blocks(spark, monkeypatch):
     vectors = np.ones(8) + rng.normal(size=(45, 8)) * 0.02
     frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
     assert {r.n_links for r in embeddings.near_duplicates(frame, window=3).collect()} == {44}
+
+
+def test_joined_pairs_connect_the_same_vectors():
+    rng = np.random.default_rng(3)
+    for size in (0, 1, 30, 300):
+        pairs = np.sort(rng.integers(-200, 200, (2, size)), axis=0)
+        got = embeddings.joined(pairs)
+        nodes = set(pairs.ravel().tolist())
+        want = connected(nodes, pairs.T.tolist())
+        assert dict(got[::-1].T.tolist()) == {n: low for n, low in want.items() if n != low}
