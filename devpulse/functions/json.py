@@ -19,8 +19,12 @@ def strict_json(text: Column, kind: str, end: str, is_end) -> Column:
 def json_lines(exported: DataFrame, path: str) -> DataFrame:
     """Write one JSON line per row to ``path`` and return the rows read back.
 
+    The column ``json`` holds a JSON text; its value becomes part of the line itself,
+    so a reader parses each line once.  The rows returned have it as text again.
     The caller sees exactly what was written, and the plan's lineage ends at
     the written folder.
     """
-    exported.write.mode("errorifexists").json(path)
+    others = F.to_json(F.struct(*[c for c in exported.columns if c != "json"]), {"ignoreNullFields": "false"})
+    line = F.concat(F.regexp_replace(others, r"\}\z", ',"json":'), F.coalesce("json", F.lit("null")), F.lit("}"))
+    exported.select(line.alias("value")).write.mode("errorifexists").text(path)
     return exported.sparkSession.read.schema(exported.schema).json(path)
