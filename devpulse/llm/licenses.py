@@ -13,7 +13,8 @@ from devpulse.llm.common import saved
 
 MIN_COSINE = 0.5
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.-][^/]*)?$"
-NAMES_LICENCE = r"(?i)licen[cs]e|copyleft|free software|redistribut|\bCC[ -]BY"
+NAMES_LICENCE = r"(?i)licen[cs]e|copyleft|free software|redistribut|\bCC[ -]BY|\ball\W+rights\W+reserved"
+RESERVED = "Proprietary"
 
 # Licence id and the words of a notice or licence file that grants it.
 TEMPLATES = [
@@ -37,6 +38,7 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    (RESERVED, "All rights reserved"),
 ]
 
 
@@ -49,6 +51,16 @@ def folder_of(path: Column) -> Column:
     return F.regexp_replace(path, "/?[^/]*$", "")
 
 
+def likest() -> Column:
+    """The group's licence with the highest score, or null if none has one.
+
+    Free licences reserve rights too, so reserved rights count only without another licence.
+    Ties go to the licence that comes first in the alphabet.
+    """
+    order = F.struct((F.col("license") == RESERVED).alias("reserved"), (-F.col("score")).alias("less"), "license")
+    return F.min(F.when(F.col("license").isNotNull(), order)).alias("best")
+
+
 def notices(files: DataFrame) -> DataFrame:
     """``path, notice``: every line that names a licence, and licence files as a whole."""
     whole = F.element_at(F.split("path", "/"), -1).rlike(LICENCE_FILE)
@@ -63,7 +75,6 @@ def match(texts: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """The likest template of each distinct ``notice``: ``notice_id, license, score``.
 
     Inverse document frequencies come from all distinct notices and the templates.
-    Ties go to the licence that comes first in the alphabet.
     """
     spark = texts.sparkSession
     templates = spark.createDataFrame([(-i, name, text) for i, (name, text) in enumerate(TEMPLATES)], "template int, license string, notice string")
@@ -80,8 +91,7 @@ def match(texts: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     # A few hundred rows, whatever the input.
     dots = ours.join(F.broadcast(theirs), "term").groupBy("notice_id", "template", "license").agg(F.sum(F.col("w") * F.col("v") / F.col("size")).alias("dot"))
     scored = dots.join(norms, "notice_id").withColumn("score", F.round(F.col("dot") / F.col("norm"), 6)).where(F.col("score") >= min_cosine)
-    best = F.min(F.struct((-F.col("score")).alias("less"), "license")).alias("best")
-    return scored.groupBy("notice_id").agg(best).select("notice_id", "best.license", (-F.col("best.less")).alias("score"))
+    return scored.groupBy("notice_id").agg(likest()).select("notice_id", "best.license", (-F.col("best.less")).alias("score"))
 
 
 def scan(files: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
@@ -89,7 +99,8 @@ def scan(files: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
 
     ``origin`` is ``notice`` for a licence stated in the file, ``folder`` for one taken
     from the nearest folder above that holds a licence file, and null without either.
-    A file's likest notice counts.  Null texts and null paths have no licence, and rows
+    A file's likest notice counts.  A licence file that is like no template still ends the
+    search: files below it have the origin ``folder`` and no licence.  Null texts and null paths have no licence, and rows
     with equal paths count as one file.  Other columns are ignored.
     """
     files = files.select("path", "text")
@@ -97,12 +108,11 @@ def scan(files: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     # Notices that many files repeat are compared once.
     held = saved(notices(files).select("path", key, "notice"), "notices")
     licences = saved(match(saved(held.groupBy("notice_id").agg(F.first("notice").alias("notice")), "texts"), min_cosine), "licences")
-    best = F.min(F.struct((-F.col("score")).alias("less"), "license")).alias("best")
-    own = saved(held.select("path", "notice_id").join(licences, "notice_id").groupBy("path").agg(best).select("path", "best.license", (-F.col("best.less")).alias("score")), "own")
-    granted = own.where(F.element_at(F.split("path", "/"), -1).rlike(LICENCE_FILE)).groupBy(folder_of(F.col("path")).alias("above"))
-    granted = saved(granted.agg(F.min(F.struct((-F.col("score")).alias("less"), "license")).alias("best")), "granted")
-    # Each folder, not each file, looks for its nearest ancestor with a licence file.
+    own = saved(held.select("path", "notice_id").join(licences, "notice_id").groupBy("path").agg(likest()).select("path", "best.license", (-F.col("best.less")).alias("score")), "own")
     paths = files.select("path").distinct()
+    granted = paths.where(F.element_at(F.split("path", "/"), -1).rlike(LICENCE_FILE)).join(own, "path", "left")
+    granted = saved(granted.groupBy(folder_of(F.col("path")).alias("above")).agg(likest()), "granted")
+    # Each folder, not each file, looks for its nearest ancestor with a licence file.
     folders = paths.where("path is not null").select(folder_of(F.col("path")).alias("folder")).distinct()
     names = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(names)), lambda n: F.array_join(F.slice(names, F.lit(1), n), "/"))

@@ -57,6 +57,34 @@ def test_scan(spark):
     assert licenses.scan(files.limit(0)).count() == 0
 
 
+def test_reserved_and_unknown_licences_end_the_search(spark):
+    tree = {
+        "LICENSE": "Released under the MIT License.",
+        "shut/COPYING.txt": "All rights reserved.",
+        "shut/deep/a.c": "int x;",
+        "odd/LICENSE": "Ask Jo before you copy any of this.",
+        "odd/deep/b.c": "int x;",
+        "empty/LICENSE": None,
+        "empty/c.c": "int x;",
+        "open/own.c": "int x;\n// All rights reserved.",
+        "open/both.c": "// Copyright Jo. All rights reserved.\n// Licensed under the Apache License, Version 2.0",
+        "open/d.c": "int x;",
+    }
+    rows = licenses.scan(spark.createDataFrame(list(tree.items()), "path string, text string")).collect()
+    assert {r.path: (r.license, r.origin) for r in rows} == {
+        "LICENSE": ("MIT", "notice"),
+        "shut/COPYING.txt": ("Proprietary", "notice"),
+        "shut/deep/a.c": ("Proprietary", "folder"),
+        "odd/LICENSE": (None, "folder"),
+        "odd/deep/b.c": (None, "folder"),
+        "empty/LICENSE": (None, "folder"),
+        "empty/c.c": (None, "folder"),
+        "open/own.c": ("Proprietary", "notice"),
+        "open/both.c": ("Apache-2.0", "notice"),
+        "open/d.c": ("MIT", "folder"),
+    }
+
+
 def test_scores_equal_plain_cosine(spark):
     notices = ["// Licensed under the Apache License, Version 2.0", "released under the mit licence, 2019", "License: see file", "GPL version 3 license, GPL"]
     frame = spark.createDataFrame([(n, n) for n in notices], "notice_id string, notice string")
