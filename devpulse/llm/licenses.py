@@ -6,6 +6,8 @@ vectors.  Everything is a DataFrame operation.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,8 +15,20 @@ from devpulse.llm.common import saved
 
 MIN_COSINE = 0.5
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.-][^/]*)?$"
-NAMES_LICENCE = r"(?i)licen[cs]e|copyleft|free software|redistribut|\bCC[ -]BY|\ball\W+rights\W+reserved"
 RESERVED = "Proprietary"
+# Each template holds one of these; a line break may part their words.
+NAMES_LICENCE = r"(?i)licen[cs]e|copyleft|free\W+software|unencumbered\W+software|redistribut|\bCC[ -]BY|\ball\W+rights\W+reserved"
+# The longest templates fill about so many lines.
+NOTICE_LINES = 8
+GNU_HEADER = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version"
+GNU_TITLE = "GNU {} Version {}, {} Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed"
+GNU = [
+    ("GPL-2.0", "General Public License", "2", "June 1991"),
+    ("GPL-3.0", "General Public License", "3", "29 June 2007"),
+    ("LGPL-2.1", "Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL-3.0", "Lesser General Public License", "3", "29 June 2007"),
+    ("AGPL-3.0", "Affero General Public License", "3", "19 November 2007"),
+]
 
 # Licence id and the words of a notice or licence file that grants it.
 TEMPLATES = [
@@ -32,7 +46,8 @@ TEMPLATES = [
     ("GPL-2.0", "SPDX-License-Identifier: GPL-2.0"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0"),
-    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed"),
+    *[(name, GNU_HEADER.format(title, version)) for name, title, version, _ in GNU],
+    *[(name, GNU_TITLE.format(title, version, date)) for name, title, version, date in GNU],
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
@@ -40,6 +55,7 @@ TEMPLATES = [
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
     (RESERVED, "All rights reserved"),
 ]
+VOCABULARY = sorted({t for _, text in TEMPLATES for t in re.split("[^a-z0-9]+", text.lower()) if t})
 
 
 def terms(text: Column) -> Column:
@@ -62,13 +78,25 @@ def likest() -> Column:
 
 
 def notices(files: DataFrame) -> DataFrame:
-    """``path, notice``: every line that names a licence, and licence files as a whole."""
-    whole = F.element_at(F.split("path", "/"), -1).rlike(LICENCE_FILE)
-    lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(NAMES_LICENCE))
-    found = files.where(F.coalesce(whole, F.lit(False)) | F.col("text").rlike(NAMES_LICENCE))
-    return found.select("path", F.explode(F.when(F.coalesce(whole, F.lit(False)), F.array("text")).otherwise(lines)).alias("notice")).where(
-        "notice is not null"
-    )
+    """``path, notice``: passages of a text that name a licence, and licence files as a whole.
+
+    A passage is one line, or up to eight that follow each other and consist mostly of
+    words of the templates, as a notice that wraps does.  Lines without words are passed
+    over.  Of licence files only the passages that start in the first eight lines count,
+    since later ones may speak of other works.
+    """
+    whole = F.coalesce(F.element_at(F.split("path", "/"), -1).rlike(LICENCE_FILE), F.lit(False))
+    found = files.where(whole | F.col("text").rlike(NAMES_LICENCE)).select("path", "text", whole.alias("whole"))
+    lines = found.withColumn("lines", F.filter(F.split("text", "\n"), lambda x: x.rlike("[A-Za-z0-9]")))
+    known = lambda x: F.size(F.filter(terms(x), lambda t: t.isin(VOCABULARY))) * 2 >= F.size(terms(x))
+    marked = lines.select("path", "whole", "lines", F.transform("lines", known).alias("known"))
+    # Each line with those after it, and whether they may belong to one notice.
+    ahead = lambda name, i: [F.get(F.col(name), i + F.lit(n)) for n in range(NOTICE_LINES)]
+    each = F.transform("lines", lambda _, i: F.struct(i.alias("at"), F.array(*ahead("lines", i)).alias("next"), F.array(*[F.coalesce(k, F.lit(False)) for k in ahead("known", i)], F.lit(False)).alias("fits")))
+    starts = marked.select("path", "whole", F.explode(each).alias("line")).select("path", "whole", "line.*").where(~F.col("whole") | (F.col("at") < NOTICE_LINES))
+    lengths = F.sequence(F.lit(1), F.greatest(F.array_position("fits", False) - 1, F.lit(1)).cast("int"))
+    passages = starts.select("path", F.explode(F.transform(lengths, lambda n: F.array_join(F.slice("next", F.lit(1), n), "\n"))).alias("notice"))
+    return passages.where(F.col("notice").rlike(NAMES_LICENCE)).union(found.where("whole and text is not null").select("path", "text")).distinct()
 
 
 def match(texts: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from math import log, sqrt
 import re
+import textwrap
 
 from devpulse.llm import licenses
 
@@ -85,6 +86,33 @@ def test_reserved_and_unknown_licences_end_the_search(spark):
     }
 
 
+HEADERS = {
+    "MPL-2.0": """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */""",
+    "GPL-3.0": """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.""",
+    "LGPL-2.1": """# This library is free software; you can redistribute it and/or
+# modify it under the terms of the GNU Lesser General Public
+# License as published by the Free Software Foundation; either
+# version 2.1 of the License, or (at your option) any later version.""",
+    "Unlicense": "// This is free and unencumbered software released into the public domain.",
+    "Proprietary": "// Copyright Jo. All rights\n// reserved.",
+}
+
+
+def test_headers_that_wrap(spark):
+    code = "import os\n{}\nprint('the river ran past an old stone mill')\n"
+    rows = [(f"headers/{name}", code.format(text)) for name, text in HEADERS.items()]
+    # Every template is found wherever its lines break.
+    rows += [(f"{width}/{i}/{name}", code.format("\n".join(f"# {x}" for x in textwrap.wrap(text, width)))) for width in (40, 75) for i, (name, text) in enumerate(licenses.TEMPLATES)]
+    rows.append(("files/LICENSE", "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\n" + "Everyone is permitted to copy and distribute verbatim copies\nof this license document, but changing it is not allowed.\n" + "the river ran past an old stone mill\n" * 300))
+    got = {r.path: r.license for r in licenses.scan(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert got == {p: "GPL-2.0" if p == "files/LICENSE" else p.split("/")[-1] for p, _ in rows}
+
+
 def test_scores_equal_plain_cosine(spark):
     notices = ["// Licensed under the Apache License, Version 2.0", "released under the mit licence, 2019", "License: see file", "GPL version 3 license, GPL"]
     frame = spark.createDataFrame([(n, n) for n in notices], "notice_id string, notice string")
