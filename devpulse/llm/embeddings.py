@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from devpulse.llm.common import components, key_groups, read, saved
 
 MIN_COSINE = 0.93
-PASSES = 12
+LEAST_PASSES = 12
+MISSED = 0.001
 WINDOW = 32
 BITS = 48
 BLOCK = 1024
@@ -35,6 +36,24 @@ def unit(vectors: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def passes_for(size: int, min_cosine: float = MIN_COSINE, window: int = WINDOW) -> int:
+    """Passes after which a pair of cosine ``min_cosine`` among ``size`` vectors is missed once in 1,000 times.
+
+    Two vectors stand within a window if they agree in the bits that cut the sort into
+    runs of its length.  They agree in one bit with a chance that their angle sets.
+    """
+    agree = 1 - np.arccos(np.clip(min_cosine, -1, 1)) / np.pi
+    met = agree ** np.log2(max(size / window, 1))
+    return max(LEAST_PASSES, int(np.ceil(np.log(MISSED) / np.log1p(-met)))) if 0 < met < 1 else LEAST_PASSES
+
+
+def sort_keys(rows: np.ndarray, passes: int) -> Iterator[np.ndarray]:
+    """For each pass the hyperplane bits of unit vectors as one number."""
+    rng = np.random.default_rng([SEED, rows.shape[1]])
+    for _ in range(passes):
+        yield (rows @ rng.normal(size=(rows.shape[1], BITS)) > 0) @ (1 << np.arange(BITS - 1, -1, -1, dtype=np.int64))
+
+
 def keyed(vectors: DataFrame, passes: int) -> DataFrame:
     """Each vector once per pass with its sort ``key``; ``lane`` is its pass and label."""
 
@@ -42,13 +61,9 @@ def keyed(vectors: DataFrame, passes: int) -> DataFrame:
         for batch in batches:
             for dims in np.unique(batch.column("dims")):
                 part = batch.filter(pa.array(batch.column("dims").to_numpy() == dims))
-                rows = unit(part.column("embedding"))
-                planes = np.random.default_rng([SEED, int(dims)]).normal(size=(rows.shape[1], passes * BITS))
-                bits = (rows @ planes > 0).reshape(len(rows), passes, BITS)
-                keys = bits @ (1 << np.arange(BITS - 1, -1, -1, dtype=np.int64))
-                for i in range(passes):
+                for i, keys in enumerate(sort_keys(unit(part.column("embedding")), passes)):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(rows), i, np.int32)), pa.array(keys[:, i]), *[part.column(c) for c in kept]],
+                        [pa.array(np.full(len(keys), i, np.int32)), pa.array(keys), *[part.column(c) for c in kept]],
                         ["pass", "key", *kept],
                     )
 
@@ -138,14 +153,15 @@ def link_counts(members: DataFrame, min_cosine: float) -> DataFrame:
 
 
 def near_duplicates(
-    vectors: DataFrame, min_cosine: float = MIN_COSINE, passes: int = PASSES, window: int = WINDOW
+    vectors: DataFrame, min_cosine: float = MIN_COSINE, passes: int | None = None, window: int = WINDOW
 ) -> DataFrame:
     """One row per vector: ``vec_id, n_links, component_id, kept``.
 
     Vectors are close when their labels are equal and their cosine is at least
     ``min_cosine``.  Vectors that are null, empty or zero, hold null or non-finite
     components, or have no label link with nothing and are kept.  Equal vectors are
-    compared once but all counted.  Other columns are ignored.
+    compared once but all counted.  Unless ``passes`` is given, it grows with the largest
+    label.  Other columns are ignored.
     """
     values = F.col("embedding").cast("array<double>")
     usable = F.col("label").isNotNull() & F.col("vec_id").isNotNull() & F.coalesce(
@@ -160,6 +176,9 @@ def near_duplicates(
         .withColumn("dims", F.size("embedding")),
         "vectors",
     )
+    if passes is None:
+        largest = distinct.groupBy("label", "dims").count().agg(F.max("count")).first()[0] or 0
+        passes = passes_for(largest, min_cosine, window)
     found = components(window_links(distinct, min_cosine, passes, window))
     counts = link_counts(distinct.join(found, "node"), min_cosine)
     labels = saved(

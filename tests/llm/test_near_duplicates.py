@@ -112,6 +112,22 @@ def test_embeddings_equal_all_pairs(spark):
     assert embeddings.near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_close_vectors_meet_in_a_large_label():
+    rng = np.random.default_rng(6)
+    size, pairs = 100_000, 2000
+    rows = rng.normal(size=(size, 64))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    # The first 2,000 vectors each get a partner at a cosine of 0.93 to 0.95.
+    cosine, side = rng.uniform(0.93, 0.95, (pairs, 1)), rows[pairs : 2 * pairs]
+    side = side - (side * rows[:pairs]).sum(axis=1, keepdims=True) * rows[:pairs]
+    rows[-pairs:] = cosine * rows[:pairs] + np.sqrt(1 - cosine**2) * side / np.linalg.norm(side, axis=1, keepdims=True)
+    met = np.zeros(pairs, bool)
+    for keys in embeddings.sort_keys(rows, embeddings.passes_for(size)):
+        place = np.argsort(np.argsort(keys, kind="stable"))
+        met |= np.abs(place[:pairs] - place[-pairs:]) <= embeddings.WINDOW
+    assert met.mean() > 0.995
+
+
 def test_links_are_counted_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "BLOCK", 10)
     rng = np.random.default_rng(4)
