@@ -135,12 +135,17 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents without near duplicates: of each component the smallest ``doc_id`` stays.
+    """The documents without near duplicates: of each component exactly one row stays.
 
-    Rows without a ``doc_id`` can't be told apart from a component's and stay.
+    It is one with the smallest ``doc_id``; a null ``doc_id`` counts as the largest.
     """
-    dropped = near_duplicates(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(saved(dropped, "dropped"), F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    # Numbers tell apart rows that share an id or have none.
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "rows")
+    found = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"), "component_id")
+    doc_id = F.col("doc.doc_id").cast("long")
+    ranked = rows.select("row", F.struct(doc_id.isNull().alias("none"), doc_id.alias("id"), "row").alias("rank"))
+    kept = found.join(ranked, "row").groupBy("component_id").agg(F.min("rank").alias("first")).select("first.row")
+    return rows.join(saved(kept, "kept"), "row", "left_semi").select("doc.*")
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

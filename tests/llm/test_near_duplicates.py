@@ -38,6 +38,14 @@ def test_simhash_equals_all_pairs(spark, odd_docs):
     assert {r.doc_id for r in kept.collect()} == set(want.values())
 
 
+def test_one_row_of_each_simhash_component_stays(spark):
+    # Made-up texts: copies that share an id, copies without one, and a text of its own.
+    mill, barn = "the river ran past an old stone mill " * 9, "nobody had worked there since the last war " * 9
+    rows = [(7, mill), (5, mill), (5, mill), (None, mill), (None, barn), (None, barn), (8, "spring")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(5, mill), (None, barn), (8, "spring")], key=str)
+
+
 def test_simhash_links_reach_every_distance_up_to_four(spark):
     rng = np.random.default_rng(1)
     base = [int(x) for x in rng.integers(0, 1 << 63, 40)]
