@@ -262,14 +262,13 @@ def state_id(channel: Column, notification_id: Column, audience: Column) -> Colu
     return long_from_key(channel, notification_id, audience)
 
 
-def upsert_delivery_states(states: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The next state table: each outcome key's prior rows replaced by one row.
+def state_changes(states: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """One state row for each outcome key, to stand for all its prior rows.
 
-    The replacing row keeps the smallest prior id of its key, or gets a hashed
-    id.  Rows of other keys stay, duplicates included.
+    It keeps the smallest prior id of its key, or gets a hashed id.
     """
     prior_ids = states.groupBy(*KEY).agg(F.min("id").alias("_prior_id"))
-    replaced = outcomes.join(prior_ids, KEY, "left").select(
+    return outcomes.join(prior_ids, KEY, "left").select(
         F.coalesce(F.col("_prior_id"), state_id(F.col("channel"), F.col("notification_id"), F.col("audience"))).alias("id"),
         *KEY,
         "status",
@@ -277,13 +276,18 @@ def upsert_delivery_states(states: DataFrame, outcomes: DataFrame) -> DataFrame:
         "send_date",
         F.col("attempts").cast("int").alias("attempts"),
     )
-    kept = states.join(outcomes.select(*KEY), KEY, "left_anti").select(*replaced.columns)
-    return kept.unionByName(replaced)
+
+
+def status_changes(notifications: DataFrame, statuses: DataFrame) -> DataFrame:
+    """``(id, status)`` of the notifications whose rolled-up status is another than before."""
+    new = statuses.select(F.col("notification_id").alias("id"), F.col("status").alias("_new"))
+    changed = notifications.join(new, "id").filter(~F.col("status").eqNullSafe(F.col("_new")))
+    return changed.select("id", F.col("_new").alias("status"))
 
 
 def update_notification_status(notifications: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Queue rows with their rolled-up status; rows without one are unchanged."""
-    new = statuses.select(F.col("notification_id").alias("id"), F.col("status").alias("_status"))
+    """Queue rows with their new ``(id, status)``; rows without one are unchanged."""
+    new = statuses.select("id", F.col("status").alias("_status"))
     return notifications.join(new, "id", "left").withColumn(
         "status", F.coalesce(F.col("_status"), F.col("status"))
     ).drop("_status").select(*notifications.columns)

@@ -1,8 +1,8 @@
 """Notification jobs: queue requests, deliver in ticks, read receipts, inboxes.
 
 A tick reads the queue and the delivery states as they stand, saves the
-e-mail outbox before anything is sent, then writes the next delivery states
-and notification statuses as new table versions.  Ticks run one after the
+e-mail outbox before anything is sent, then writes the delivery states and
+notifications that change.  Ticks run one after the
 other, so there is one writer.  ``now`` is an argument everywhere, so a run is
 reproducible; left out, it is the current time.
 """
@@ -66,17 +66,21 @@ def plan_tick(
     users: DataFrame,
     now: dt.datetime | None,
     receipts: DataFrame | None = None,
+    keep: Callable[[DataFrame], DataFrame] = lambda deliveries: deliveries,
 ) -> Tick:
-    """The lazy steps of one tick at instant ``now`` (the current time when None)."""
+    """The lazy steps of one tick at instant ``now`` (the current time when None).
+
+    ``keep`` may save the deliveries, so that outbox and outcomes don't resolve all
+    recipients once more.
+    """
     now = now or dt.datetime.now(dt.timezone.utc)
     unsent = dlv.unsent_notifications(notifications)
     resolved = dlv.resolve_recipients(dlv.explode_audience(unsent), users)
     channels = dlv.recipient_channels(resolved, users, unsent)
     routed = dlv.route_channels(channels).withColumn("error", F.lit(None).cast("string"))
     candidates = routed.unionByName(dlv.undeliverable_recipients(channels))
-    deliveries = dlv.suppress_settled(candidates, states).join(
-        unsent.select(F.col("id").alias("notification_id"), "type", "content_type"), "notification_id"
-    )
+    content = unsent.select(F.col("id").alias("notification_id"), "type", "content_type")
+    deliveries = keep(dlv.suppress_settled(candidates, states).join(content, "notification_id"))
     outcomes = dlv.inbox_outcomes(deliveries).unionByName(dlv.email_outcomes(deliveries, receipts))
     ticked = dlv.advance_retries(outcomes, states).withColumn("send_date", utc_date(now))
     return Tick(
@@ -92,15 +96,19 @@ TICK_COLUMNS = ["channel", "notification_id", "audience", "status", "error", "at
 
 
 def run_tick(catalog: Catalog, now: dt.datetime | None = None, receipts: DataFrame | None = None) -> DataFrame:
-    """One delivery tick: outbox first, then next states and statuses; returns the tick's rows."""
+    """One delivery tick: outbox first, then next states and statuses; returns the tick's rows.
+
+    Only the rows that change are written.
+    """
     notifications = catalog.notifications
     states = catalog.delivery_states
-    tick = plan_tick(notifications, states, catalog.users, now, receipts)
+    tick = plan_tick(notifications, states, catalog.users, now, receipts, lambda rows: catalog.keep("deliveries", rows))
     catalog.save("email_outbox", tick.outbox)
     ticked = catalog.keep("ticks", tick.ticked.select(*TICK_COLUMNS))
     statuses = dlv.notification_status(dlv.channel_status(ticked, states, tick.unsent))
-    catalog.save("delivery_states", dlv.upsert_delivery_states(states, ticked))
-    catalog.save("notifications", dlv.update_notification_status(notifications, statuses))
+    catalog.save_changes("delivery_states", dlv.state_changes(states, ticked), dlv.KEY)
+    changed = dlv.status_changes(notifications, statuses)
+    catalog.save_changes("notifications", notifications.drop("status").join(changed, "id"), ["id"])
     return ticked
 
 

@@ -13,6 +13,7 @@ be reading.  ``Catalog`` hands out the newest version of each table.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -77,6 +78,21 @@ def read_table(spark: SparkSession, root: str, name: str, missing_ok: bool = Fal
     return read_parquet(spark, table_path(root, name), schemas.TABLES[name], name, missing_ok)
 
 
+def with_changes(table: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
+    """``table`` with the rows of each key in ``changes`` replaced by those of ``changes``."""
+    return table.join(changes.select(*key), key, "left_anti").select(*table.columns).unionByName(changes.select(*table.columns))
+
+
+def newest_rows(changes: DataFrame, key: list[str], version: str) -> DataFrame:
+    """For each key the row with the highest ``version``, which is dropped."""
+    rest = [c for c in changes.columns if c not in (*key, version)]
+    last = changes.groupBy(*key).agg(F.max(F.struct(version, *rest)).alias("_last"))
+    return last.select(*key, *[F.col(f"_last.{c}").alias(c) for c in rest])
+
+
+# Changed rows are kept beside a table until there are this many sets of them.
+MOST_CHANGES = 8
+
 # Tables that a job may create on its first run, so their absence means empty.
 OPTIONAL_TABLES = {
     "project_repositories",
@@ -101,7 +117,8 @@ class Catalog:
     catalog, else the stored table.  ``save(name, df)`` writes ``df`` as the
     next version into a folder of its own under the store folder, which is
     created below the session's shared folder unless one is given, and returns
-    the saved rows read back, which also cuts the lineage.
+    the saved rows read back, which also cuts the lineage.  ``save_changes`` writes
+    only the changed rows of a table; readers see them in place of the older ones.
 
     ``finish()`` makes what a run saved the state that later catalogs on the same
     store start from.  Tables of a run that broke off are never seen by others.
@@ -114,6 +131,7 @@ class Catalog:
         self._current: dict[str, str] = {}
         self._version: dict[str, int] = {}
         self._checked: dict[str, DataFrame] = {}
+        self._changes: dict[str, tuple[list[str], list[str]]] = {}  # key and folders, oldest first
         self._run = uuid.uuid4().hex
         if store:
             last = self._finished()
@@ -131,6 +149,8 @@ class Catalog:
 
     def finish(self) -> None:
         """Record this run as complete, with the newest version of each table."""
+        for name in list(self._changes):
+            self.save(name, self.table(name))
         last = self._finished()
         run = self.spark.createDataFrame([(last["number"] + 1 if last else 1, self._current)], RUNS)
         run.coalesce(1).write.mode("append").parquet(f"{self.store}/runs")
@@ -142,6 +162,14 @@ class Catalog:
         return self._store
 
     def table(self, name: str) -> DataFrame:
+        if name not in self._changes:
+            return self._whole(name)
+        key, paths = self._changes[name]
+        read = self.spark.read.schema(schemas.TABLES[name])
+        parts = [read.parquet(path).withColumn("_version", F.lit(i)) for i, path in enumerate(paths)]
+        return with_changes(self._whole(name), newest_rows(reduce(DataFrame.union, parts), key, "_version"), key)
+
+    def _whole(self, name: str) -> DataFrame:
         path = self._current.get(name)
         schema = schemas.TABLES[name]
         if path is not None:
@@ -169,9 +197,14 @@ class Catalog:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def version_path(self, name: str) -> str | None:
-        """The folder of the newest saved version of ``name``, if any."""
-        return self._current.get(name)
+    def save_changes(self, name: str, rows: DataFrame, key: list[str]) -> None:
+        """Write new rows, one for each ``key``, that replace the table's rows with that key."""
+        path = self.work_path(f"{name}-changes")
+        rows.select(*schemas.TABLES[name].fieldNames()).write.mode("errorifexists").parquet(path)
+        paths = self._changes.setdefault(name, (key, []))[1]
+        paths.append(path)
+        if len(paths) > MOST_CHANGES:
+            self.save(name, self.table(name))
 
     def save(self, name: str, df: DataFrame) -> DataFrame:
         version = self._version.get(name, 0) + 1
@@ -180,4 +213,5 @@ class Catalog:
         df.select(*columns).write.mode("errorifexists").parquet(path)
         self._version[name] = version
         self._current[name] = path
+        self._changes.pop(name, None)
         return self.table(name)

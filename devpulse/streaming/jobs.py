@@ -12,6 +12,7 @@ batch writes a new attempt that readers ignore once an earlier one committed.
 * ``stream_contracts``: keeps the contract store current from chain replies.
 * ``stream_notification_requests``: queues requests as they arrive.
 * ``stream_dispatch``: one delivery tick per trigger, also without new input.
+* ``DispatchStream``: the same while notifications and read receipts keep arriving.
 """
 
 from __future__ import annotations
@@ -22,17 +23,19 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from devpulse import schemas
 from devpulse.operators import audience as aud
 from devpulse.operators import contracts as contract_ops
 from devpulse.operators import delivery as dlv
+from devpulse.operators import inbox
 from devpulse.plans.contributions import compute_contributions
 from devpulse.plans.notifications import TICK_COLUMNS, plan_tick
 from devpulse.session import shared_dir
 from devpulse.sources import chain
 from devpulse.sources import events as landing
-from devpulse.sources.tables import read_table
+from devpulse.sources.tables import read_table, with_changes
 from devpulse.streaming.batchlog import BatchLog
 
 # Processing-time interval between delivery ticks.
@@ -234,72 +237,114 @@ def stream_notification_requests(
 # Delivery ticks ---------------------------------------------------------------
 
 
+STATUSES = StructType([schemas.NOTIFICATIONS["id"], schemas.NOTIFICATIONS["status"]])
+
+
 class DispatchStream:
-    """Delivery ticks on a processing-time clock, with state in a ``BatchLog``.
-
-    The clock is a ``rate-micro-batch`` source, which yields a batch on every
-    trigger even when nothing new arrived, so retries keep advancing.  Batch
-    ``k`` reads the states written by the last committed batch before it (the
-    stored ones at first) and writes the next ones.  The queue table is read anew at
-    every tick, so notifications that joined it since the last tick take part.  A tick
-    that has nothing to deliver writes nothing.
+    """Delivery on a processing-time clock, with arrivals and read receipts in sequence.
+
+    Each batch first queues the notifications that arrived, then runs one delivery tick
+    over all that are queued, then applies the read receipts that arrived.  The clock is a
+    ``rate-micro-batch`` source, which yields a batch on every trigger even when nothing
+    new arrived, so retries keep advancing.
+
+    ``arrivals`` and ``receipts`` are folders where files of ``notifications`` and
+    ``read_receipts`` land.  Without ``arrivals`` the queue is the stored table, read anew
+    at every tick.
+
+    A batch writes only what it changes: states, statuses and the receipts that hit a
+    state.  Batch ``k`` starts from the stored tables and the changes committed before
+    it, so a replayed batch and a restart give the same rows.  A batch that changes
+    nothing writes nothing.
     """
 
-    def __init__(self, spark: SparkSession, root: str, out: str, checkpoint: str):
+    def __init__(
+        self, spark: SparkSession, root: str, out: str, checkpoint: str, arrivals: str | None = None, receipts: str | None = None
+    ):
         self.spark = spark
         self.root = root
         self.log = BatchLog(spark, out)
         self.checkpoint = checkpoint
-        self.idle = False  # whether the last tick found nothing to deliver
+        self.arrivals = arrivals
+        self.receipts = receipts
+        self.idle = False  # whether the last batch changed nothing
         self.users = read_table(spark, root, "users")
         shared_dir(spark)
 
-    def state(self, before: int | None = None) -> tuple[DataFrame, DataFrame]:
-        last = self.log.last_batch(before=before)
-        queue = read_table(self.spark, self.root, "notifications")
-        if last is None:
-            return queue, read_table(self.spark, self.root, "delivery_states")
-        ticked = self.log.read_batch("notifications", schemas.NOTIFICATIONS, last)
-        return (
-            ticked.unionByName(queue.join(ticked.select("id"), "id", "left_anti").select(*ticked.columns)),
-            self.log.read_batch("delivery_states", schemas.DELIVERY_STATES, last),
-        )
-
-    def tick(self, _clock: DataFrame, batch_id: int) -> None:
-        notifications, states = self.state(before=batch_id)
-        tick = plan_tick(notifications, states, self.users, dt.datetime.now(dt.timezone.utc))
-        # The tick's rows feed four writes; a reliable checkpoint computes them once.
-        ticked = tick.ticked.select(*TICK_COLUMNS).checkpoint(eager=True)
-        self.idle = ticked.isEmpty()
-        if self.idle:
-            return
+    def queue(self, before: int | None = None) -> DataFrame:
+        """Queued notifications with their status, optionally as before a batch."""
+        if self.arrivals:
+            queued = self.log.read_before("arrivals", schemas.NOTIFICATIONS, before)
+        else:
+            queued = read_table(self.spark, self.root, "notifications")
+        return dlv.update_notification_status(queued, self.log.newest("statuses", STATUSES, ["id"], before))
+
+    def states(self, before: int | None = None) -> DataFrame:
+        """Delivery states with all changes, optionally as before a batch."""
+        stored = read_table(self.spark, self.root, "delivery_states", missing_ok=True)
+        changes = self.log.newest("delivery_states", schemas.DELIVERY_STATES, dlv.KEY, before)
+        return inbox.mark_read(with_changes(stored, changes, dlv.KEY), self.log.read_before("receipts", schemas.READ_RECEIPTS, before))
+
+    def advance(self, batch: DataFrame, batch_id: int) -> None:
+        """Arrivals, one tick, receipts."""
+        # Rows that feed several writes are computed once, by reliable checkpoints.
+        notifications, states = self.queue(batch_id), self.states(batch_id)
+        arrived = batch.filter("notification is not null").select("notification.*").dropDuplicates(["id"])
+        arrived = arrived.join(notifications.select("id"), "id", "left_anti").select(*schemas.NOTIFICATIONS.fieldNames()).checkpoint()
+        notifications = notifications.unionByName(arrived)
+        tick = plan_tick(notifications, states, self.users, dt.datetime.now(dt.timezone.utc), keep=lambda rows: rows.checkpoint())
+        ticked = tick.ticked.select(*TICK_COLUMNS).checkpoint()
         statuses = dlv.notification_status(dlv.channel_status(ticked, states, tick.unsent))
-        self.log.write(
-            batch_id,
-            {
-                "outbox": tick.outbox,
-                "delivery_states": dlv.upsert_delivery_states(states, ticked).select(*schemas.DELIVERY_STATES.fieldNames()),
-                "notifications": dlv.update_notification_status(notifications, statuses),
-                "ticked": ticked,
-            },
+        changed = dlv.status_changes(notifications, statuses).checkpoint()
+        now = with_changes(states.select(*dlv.KEY), ticked.select(*dlv.KEY), dlv.KEY)
+        held = now.filter(F.col("channel") == dlv.INBOX).select(F.col("audience").alias("user_id"), "notification_id")
+        read = batch.filter("receipt is not null").select("receipt.*").join(held, ["user_id", "notification_id"], "left_semi").distinct().checkpoint()
+        self.idle = all(rows.isEmpty() for rows in (arrived, ticked, changed, read))
+        if not self.idle:
+            self.log.write(
+                batch_id,
+                {
+                    "outbox": tick.outbox,
+                    "arrivals": arrived,
+                    "delivery_states": dlv.state_changes(states, ticked),
+                    "statuses": changed,
+                    "receipts": read,
+                },
+            )
+
+    def _feed(self, name: str, column: str, folder: str) -> DataFrame:
+        # A pattern, because a folder named outright would have to exist by now.
+        landed = read_feed(self.spark, self.root, name, feed=f"{folder.rstrip('/')}/*.parquet")
+        return landed.select(F.struct(*landed.columns).alias(column))
+
+    def _start(self, trigger: dict) -> StreamingQuery:
+        clock = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        stream = clock.select(
+            F.lit(None).cast(schemas.NOTIFICATIONS).alias("notification"), F.lit(None).cast(schemas.READ_RECEIPTS).alias("receipt")
         )
+        for name, column, folder in (("notifications", "notification", self.arrivals), ("read_receipts", "receipt", self.receipts)):
+            if folder:
+                stream = stream.unionByName(self._feed(name, column, folder), allowMissingColumns=True)
+        return _run(stream, self.advance, self.checkpoint, trigger)
 
     def start(self, interval: str = TICK_INTERVAL) -> StreamingQuery:
-        clock = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-        return _run(clock, self.tick, self.checkpoint, {"processingTime": interval})
+        """Run on the clock until the caller stops the query."""
+        return self._start({"processingTime": interval})
 
-    def final_rows(self) -> DataFrame:
-        """Final state of every key any tick touched."""
-        _, states = self.state()
-        touched = self.log.read("ticked", _ticked_schema(self.spark)).select(*dlv.KEY).distinct()
-        return states.select(*TICK_COLUMNS).join(touched, dlv.KEY, "left_semi")
+    def run_batch(self) -> None:
+        """Take in all that has arrived, in one batch, and stop after it."""
+        _finish(self._start({"availableNow": True}))
 
+    def run_until_idle(self) -> None:
+        """Run batch after batch until one finds nothing to take in, deliver or mark."""
+        self.idle = False
+        while not self.idle:
+            self.run_batch()
 
-def _ticked_schema(spark: SparkSession):
-    return spark.createDataFrame(
-        [],
-        "channel string, notification_id bigint, audience string, status string, error string, attempts int, send_date date",
-    ).schema
+    def ticked_states(self) -> DataFrame:
+        """Current state of every key that any tick touched."""
+        touched = self.log.read("delivery_states", schemas.DELIVERY_STATES).select(*dlv.KEY).distinct()
+        return self.states().select(*TICK_COLUMNS).join(touched, dlv.KEY, "left_semi")
 
 
 def stream_dispatch(
@@ -316,7 +361,7 @@ def stream_dispatch(
         while not stream.idle:
             if query.exception() is not None:
                 raise query.exception()
-            time.sleep(0.5)
+            time.sleep(0.2)
     finally:
         query.stop()
-    return stream.final_rows()
+    return stream.ticked_states()

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import time
 
 from pyspark.sql import functions as F
 
-from builders import event, notification, project, request, table, ts, user, write_tables
+from builders import event, notification, project, request, state, table, ts, user, write_tables
 from devpulse import schemas
 from devpulse.operators import audience as aud
 from devpulse.plans.contracts import compute_contracts
@@ -134,24 +133,58 @@ def test_stream_notification_requests_equals_batch(spark, scratch):
     assert key(queued, "id", "audience", "status") == key(batch, "id", "audience", "status")
 
 
+def settled_by_batch(spark, root, scratch):
+    catalog = Catalog(spark, root, store=scratch + "/store")
+    run_until_settled(catalog, dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc))
+    return catalog
+
+
+STATE = ["channel", "notification_id", "audience", "status", "error", "attempts"]
+
+
 def test_stream_dispatch_equals_ticks_until_settled(spark, scratch):
     # Made-up recipients: one delivered, one unknown, one e-mail without webhook.
     tables = {
         "users": [user("ann", "ann", "ann@x.example", means={"message": [True, True]})],
-        "notifications": [notification(1, "ann,ghost")],
-        "delivery_states": [],
+        # The second one's only delivery was made before, but its status was never written.
+        "notifications": [notification(1, "ann,ghost"), notification(2, "ghost", status="retry")],
+        "delivery_states": [state(1, "inbox", 2, "ghost", "sent")],
     }
     root = write_tables(spark, scratch + "/in", tables)
     stream = jobs.DispatchStream(spark, root, scratch + "/out", scratch + "/checkpoint")
-    # Stop after the first committed tick, then resume from the checkpoint.
-    query = stream.start("1 second")
-    deadline = time.monotonic() + 120
-    while stream.log.last_batch() is None and time.monotonic() < deadline:
-        time.sleep(0.5)
-    query.stop()
-    assert stream.log.last_batch() is not None
+    # Stop after the first tick, then resume from the checkpoint.
+    stream.run_batch()
     settled = jobs.stream_dispatch(spark, root, scratch + "/out", scratch + "/checkpoint", "1 second")
-    batch = run_until_settled(Catalog(spark, root, store=scratch + "/store"), dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc))
-    columns = ["channel", "notification_id", "audience", "status", "error", "attempts"]
-    assert key(settled, *columns) == key(batch, *columns)
-    assert ("inbox", 1, "ghost", "error", "User not found", 3) in key(settled, *columns)
+    batch = settled_by_batch(spark, root, scratch)
+    assert key(settled, *STATE) == [r for r in key(batch.delivery_states, *STATE) if r[1] == 1]
+    assert ("inbox", 1, "ghost", "error", "User not found", 3) in key(settled, *STATE)
+    assert key(stream.queue(), "id", "status") == key(batch.notifications, "id", "status") == [(1, "error"), (2, "sent")]
+
+
+def test_live_delivery_takes_arrivals_and_receipts_across_restarts(spark, scratch):
+    # Made-up recipients and states; one untouched key is stored twice.
+    people = [user("ann", "ann", "ann@x.example", means={"message": [True, True]}), user("bob", "bob", means={"message": [True]})]
+    states = [state(1, "inbox", 90, "old", "sent"), state(2, "inbox", 90, "old", "retry", 2), state(3, "inbox", 2, "bob", "retry", 1, "x")]
+    early, late = [notification(1, "ann,ghost")], [notification(2, "bob"), notification(3, "ann", status="sent")]
+    root = write_tables(spark, scratch + "/in", {"users": people, "notifications": early + late, "delivery_states": states})
+    folders = [f"{scratch}/{name}" for name in ("out", "checkpoint", "arrivals", "receipts")]
+
+    def resumed():
+        return jobs.DispatchStream(spark, root, *folders)
+
+    land(spark, folders[2], "notifications", early)
+    stream = resumed()
+    stream.run_batch()
+    assert {r[1] for r in key(stream.ticked_states(), *STATE)} == {1}
+    land(spark, folders[2], "notifications", late)
+    stream = resumed()
+    stream.run_until_idle()
+    expected = key(settled_by_batch(spark, root, scratch).delivery_states, *STATE)
+    assert key(stream.states(), *STATE) == expected
+    assert key(stream.queue(), "id", "status") == [(1, "error"), (2, "sent"), (3, "sent")]
+    # Receipts for a repeated key, a delivered one, and one that no state has.
+    land(spark, folders[3], "read_receipts", [{"user_id": u, "notification_id": n} for u, n in (("old", 90), ("bob", 2), ("zoe", 2))])
+    stream = resumed()
+    stream.run_until_idle()
+    read = {("inbox", 90, "old"), ("inbox", 2, "bob")}
+    assert key(stream.states(), *STATE) == sorted((*r[:3], "read" if r[:3] in read else r[3], *r[4:]) for r in expected)
