@@ -16,7 +16,7 @@ task rather than one hot task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from devpulse.functions.ids import uuid_from_key
@@ -172,23 +172,35 @@ def insert_repositories(repositories: DataFrame, new: DataFrame) -> DataFrame:
     return repositories.select(*added.columns).unionByName(added)
 
 
-def link_project_repositories(
-    repositories: DataFrame, owners: DataFrame, links: DataFrame | None = None
-) -> DataFrame:
-    """Project-repository links: each row on an owned repo linked to its owner.
-
-    Existing ``links`` are kept; only missing ``(project_id, repository_id)``
-    pairs are added, so a rerun adds nothing.
-    """
-    wanted = (
+def wanted_links(repositories: DataFrame, owners: DataFrame) -> DataFrame:
+    """Each row on an owned repo with its owner: ``project_id, repository_id, user_id, repo_name``."""
+    return (
         repositories.join(owners, "repo_name")
         .select("project_id", F.col("id").alias("repository_id"), "user_id", "repo_name")
         .dropDuplicates(["project_id", "repository_id"])
     )
-    if links is None:
-        return wanted
-    missing = wanted.join(links.select("project_id", "repository_id"), ["project_id", "repository_id"], "left_anti")
-    return links.select(*wanted.columns).unionByName(missing)
+
+
+def add_links(links: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All stored links and the wanted ones that are missing, so a rerun adds nothing."""
+    key = ["project_id", "repository_id"]
+    return links.select(*key).unionByName(wanted.select(*key).join(links, key, "left_anti"))
+
+
+def repair_links(links: DataFrame, wanted: DataFrame, projects: DataFrame, repositories: DataFrame) -> DataFrame:
+    """Each stored or wanted link once, with an ``action``.
+
+    ``removed`` links belong to a deleted project or contribution row, ``added`` ones were
+    missing.  All others are ``kept``, also those whose project doesn't own the repo.
+    """
+    key = ["project_id", "repository_id"]
+    both = links.select(*key, F.lit(True).alias("_stored")).unionByName(wanted.select(*key, F.lit(False).alias("_stored")))
+    once = both.groupBy(*key).agg(F.max("_stored").alias("_stored"))
+    there = lambda table, column: table.select(F.col("id").alias(column), F.lit(True).alias(f"_{column}")).distinct()
+    checked = once.join(there(projects, "project_id"), "project_id", "left").join(there(repositories, "repository_id"), "repository_id", "left")
+    alive = F.col("_project_id").isNotNull() & F.col("_repository_id").isNotNull()
+    action = F.when(~F.col("_stored"), "added").when(alive, "kept").otherwise("removed")
+    return checked.select(*key, action.alias("action"))
 
 
 def union_contributions(new: DataFrame, advanced: DataFrame) -> DataFrame:
@@ -329,3 +341,51 @@ def recount_contributions(stats: DataFrame, users: DataFrame, names: DataFrame)
         .join(login_owners(users), "login")
         .select("user_id", "login", *CONTRIBUTION_FIELDS)
     )
+
+
+def project_months(activity: DataFrame, names: DataFrame) -> DataFrame:
+    """Per project and month: events, distinct pushed commits, developers and newcomers.
+
+    ``activity`` are ``sources.events.project_events`` rows.  A project gets the events of
+    all repos it lists.  A developer is new in the month of their first event on it.
+    """
+    # Repos are reduced before they meet the projects that share them.
+    by_repo = activity.groupBy("repo_name", "month", "login").agg(F.count(F.lit(1)).alias("events"))
+    people = by_repo.join(names, "repo_name").groupBy("project_id", "login", "month").agg(F.sum("events").alias("events"))
+    since = F.min("month").over(Window.partitionBy("project_id", "login"))
+    months = people.withColumn("_since", since).groupBy("project_id", "month").agg(
+        F.sum("events").alias("events"),
+        F.count("login").alias("developers"),
+        F.count(F.when(F.col("_since") == F.col("month"), F.col("login"))).alias("new_developers"),
+    )
+    pushed = activity.select("repo_name", "month", F.explode("commits").alias("sha")).distinct()
+    commits = pushed.join(names, "repo_name").select("project_id", "month", "sha").distinct()
+    counted = commits.groupBy("project_id", "month").agg(F.count("sha").alias("commits"))
+    return months.join(counted, ["project_id", "month"], "left").select(
+        "project_id", "month", "events", F.coalesce("commits", F.lit(0)).alias("commits"), "developers", "new_developers"
+    )
+
+
+def bypassed_rows(repositories: DataFrame, events: DataFrame, users: DataFrame) -> DataFrame:
+    """Pairs of a stored row and an event that no later run would count.
+
+    ``events`` are newly landed; those at or before the mark of their developer's row on
+    their repo are ignored for good.  Gives ``id``, ``login``, ``repo_name``, ``event_id``.
+    """
+    marks = repositories.select("id", "user_id", "repo_name", F.coalesce("last_contribution", F.lit(0)).alias("_mark"))
+    owned = events.select(F.col("id").alias("event_id"), "login", "repo_name", "event_ms").join(login_owners(users), "login")
+    return owned.join(marks, ["user_id", "repo_name"]).filter(F.col("event_ms") <= F.col("_mark")).select(
+        "id", "login", "repo_name", "event_id"
+    )
+
+
+def repair_rows(repositories: DataFrame, bypassed: DataFrame, recount: DataFrame) -> DataFrame:
+    """Stored rows, those in ``bypassed`` with their pair's ``recount``, flagged ``repaired``."""
+    fields = ["repo_id", "commits", "first_contribution", "last_contribution"]
+    right = recount.select("user_id", "repo_name", F.struct(*fields).alias("_right"))
+    ids = bypassed.select("id").distinct().withColumn("repaired", F.lit(True))
+    judged = repositories.join(ids, "id", "left").fillna(False, ["repaired"])
+    joined = judged.join(right, ["user_id", "repo_name"], "left")
+    return joined.select(
+        "id", "user_id", "repo_name", *[F.when(F.col("repaired"), F.col(f"_right.{c}")).otherwise(F.col(c)).alias(c) for c in fields], "repaired"
+    )

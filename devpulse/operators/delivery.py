@@ -305,3 +305,28 @@ def email_outbox(deliveries: DataFrame, notifications: DataFrame) -> DataFrame:
         .filter(F.col("batch").isin(DELIVERABLE_TYPES))
         .select("batch", "notification_id", "audience", "title", "content", "short_description")
     )
+
+
+def notification_reach(notifications: DataFrame, states: DataFrame, users: DataFrame) -> DataFrame:
+    """Per notification: recipients named, and how many it reached, by which channel.
+
+    Recipients are the distinct users its audience names.  One is reached by a ``sent``
+    or ``read`` state under their id in the inbox, or under their address by e-mail.
+    """
+    named = resolve_recipients(explode_audience(notifications), users).filter(F.col("user_id").isNotNull())
+    people = named.select("notification_id", "user_id").distinct().join(users.select(F.col("id").alias("user_id"), "email"), "user_id")
+    places = F.explode(F.array(*[F.struct(F.lit(c).alias("channel"), F.col(a).alias("audience")) for c, a in ((INBOX, "user_id"), (EMAIL, "email"))]))
+    wanted = people.select("notification_id", "user_id", places.alias("_place")).select("notification_id", "user_id", "_place.*")
+    arrived = states.filter(F.col("status").isin("sent", "read")).groupBy(*KEY).agg(F.max(F.col("status") == "read").alias("read"))
+    # Each recipient is reduced to flags before anything is counted.
+    inbox, found = F.col("channel") == INBOX, F.col("read").isNotNull()
+    flags = wanted.join(arrived, KEY, "left").groupBy("notification_id", "user_id").agg(
+        F.max(inbox & found).alias("inbox"), F.max(inbox & F.coalesce("read", F.lit(False))).alias("read"), F.max(~inbox & found).alias("email")
+    )
+    counts = flags.groupBy("notification_id").agg(
+        F.count(F.lit(1)).alias("recipients"),
+        *[F.count_if(c).alias(c) for c in ("inbox", "read", "email")],
+        F.count_if(~F.col("inbox") & ~F.col("email")).alias("unreached"),
+    )
+    queued = notifications.select(F.col("id").alias("notification_id"), "type", "creator")
+    return queued.join(counts, "notification_id", "left").fillna(0, ["recipients", "inbox", "read", "email", "unreached"])

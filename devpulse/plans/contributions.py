@@ -12,11 +12,13 @@ each reading the tables it needs from ``root``.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from devpulse.functions.times import instant_literal
 from devpulse.operators import contributions as ops
 from devpulse.operators.scope import requested
 from devpulse.sources import events as feed
@@ -31,7 +33,6 @@ class ContributionState:
     names: DataFrame
     events: DataFrame
     repositories: DataFrame
-    links: DataFrame
     rows: DataFrame
     rejects: DataFrame
 
@@ -45,7 +46,6 @@ def compute_contributions(
     projects: DataFrame,
     repositories: DataFrame,
     github_events: DataFrame,
-    links: DataFrame | None = None,
 ) -> ContributionState:
     names = ops.project_repo_names(projects)
     events = _events_on_project_repos(github_events, names)
@@ -56,12 +56,10 @@ def compute_contributions(
     advanced = ops.update_repositories(repositories, deltas)
     new = ops.new_contributions(ops.contribution_stats(events), users, names, repositories)
     next_repositories = ops.insert_repositories(advanced, new)
-    next_links = ops.link_project_repositories(next_repositories, ops.repo_owner_project(names), links)
     return ContributionState(
         names=names,
         events=events,
         repositories=next_repositories,
-        links=next_links,
         rows=reply_rows(next_repositories, repositories, users, names),
         rejects=feed.event_time_rejects(github_events),
     )
@@ -104,14 +102,13 @@ def run_contributions(
     if logins is not None or names is not None:
         known = users.select(F.col("github_user_name").alias("_login"))
         asked = events.join(known, F.col("actor.login") == F.col("_login"), "left_semi")
-    state = compute_contributions(users, projects, repositories, asked, catalog.project_repositories)
+    state = compute_contributions(users, projects, repositories, asked)
     catalog.save("event_rejects", feed.event_time_rejects(events))
     written = catalog.save("repositories", state.repositories)
     # Links and the reply start from the written table, not the event plan.  A repo's
     # owner is chosen among all projects, whatever was asked for.
     owners = ops.repo_owner_project(ops.project_repo_names(catalog.projects))
-    links = ops.link_project_repositories(written, owners, catalog.project_repositories)
-    catalog.save("project_repositories", links)
+    catalog.save("project_repositories", ops.add_links(catalog.project_repositories, ops.wanted_links(written, owners)))
     return reply_rows(written, repositories, users, state.names)
 
 
@@ -127,11 +124,13 @@ def monthly_contribution_runs(spark: SparkSession, root: str) -> DataFrame:
     """
     store = run_dir(spark, "monthly")
     days = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86400).cast("int"))
-    month = F.date_trunc("month", days.cast("timestamp_ntz")).cast("date")
     landed = Catalog(spark, root).github_events
-    for row in landed.select(month.alias("month")).distinct().orderBy("month").collect():  # one row a month
+    for row in landed.select(F.trunc(days, "month").alias("month")).distinct().orderBy("month").collect():  # one row a month
         catalog = Catalog(spark, root, store)
-        run_contributions(catalog, landed.filter(month == F.lit(row.month)))
+        begin = dt.datetime.combine(row.month, dt.time())
+        end = (begin + dt.timedelta(days=31)).replace(day=1)
+        # A range on the column itself reaches the scan, which skips other months.
+        run_contributions(catalog, landed.filter((F.col("fetched_at") >= instant_literal(begin)) & (F.col("fetched_at") < instant_literal(end))))
         catalog.finish()
     columns = ["user_id", "repo_name", "repo_id", "commits", "first_contribution", "last_contribution"]
     return Catalog(spark, root, store).repositories.select(*columns)
@@ -184,9 +183,7 @@ def update_repositories(spark: SparkSession, root: str) -> DataFrame:
     """The repositories table with stored rows advanced by their deltas (written)."""
     catalog = Catalog(spark, root)
     stored, events = _stored_and_events(catalog)
-    # Events under a shared login belong to its smallest user id only.
-    owned = stored.join(ops.login_owners(catalog.users), ["login", "user_id"], "left_semi")
-    deltas = ops.contribution_deltas(ops.events_after_high_water(owned, events))
+    deltas = ops.contribution_deltas(ops.events_after_high_water(stored, events))
     return catalog.save("repositories", ops.update_repositories(catalog.repositories, deltas))
 
 
@@ -216,10 +213,19 @@ def link_project_repositories(spark: SparkSession, root: str) -> DataFrame:
     events = _events_on_project_repos(catalog.github_events, names)
     new = ops.new_contributions(ops.contribution_stats(events), catalog.users, names, repositories)
     next_repositories = ops.insert_repositories(repositories, new)
-    links = ops.link_project_repositories(
-        next_repositories, ops.repo_owner_project(names), catalog.project_repositories
-    )
-    return catalog.save("project_repositories", links)
+    wanted = catalog.keep("links", ops.wanted_links(next_repositories, ops.repo_owner_project(names)))
+    catalog.save("project_repositories", ops.add_links(catalog.project_repositories, wanted))
+    return wanted
+
+
+def repair_project_links(spark: SparkSession, root: str) -> DataFrame:
+    """Stored links without those of deleted rows and with the missing ones (written)."""
+    catalog = Catalog(spark, root)
+    projects, repositories = catalog.projects, catalog.repositories
+    wanted = ops.wanted_links(repositories, ops.repo_owner_project(ops.project_repo_names(projects)))
+    judged = catalog.keep("links", ops.repair_links(catalog.project_repositories, wanted, projects, repositories))
+    catalog.save("project_repositories", judged.filter("action <> 'removed'"))
+    return judged
 
 
 def union_contributions(spark: SparkSession, root: str) -> DataFrame:
@@ -229,9 +235,7 @@ def union_contributions(spark: SparkSession, root: str) -> DataFrame:
     names = ops.project_repo_names(catalog.projects)
     events = _events_on_project_repos(catalog.github_events, names)
     stored = ops.stored_project_rows(repositories, users, names)
-    # Events under a shared login belong to its smallest user id only.
-    owned = stored.join(ops.login_owners(users), ["login", "user_id"], "left_semi")
-    deltas = ops.contribution_deltas(ops.events_after_high_water(owned, events))
+    deltas = ops.contribution_deltas(ops.events_after_high_water(stored, events))
     advanced = ops.stored_project_rows(ops.update_repositories(repositories, deltas), users, names)
     new = ops.new_contributions(ops.contribution_stats(events), users, names, repositories)
     return ops.union_contributions(new, advanced)
@@ -266,5 +270,37 @@ def recount_contributions(spark: SparkSession, root: str) -> DataFrame:
     names = ops.project_repo_names(catalog.projects)
     events = _events_on_project_repos(catalog.github_events, names)
     recount = ops.recount_contributions(ops.contribution_stats(events), catalog.users, names)
-    catalog.save("repositories", ops.insert_repositories(catalog.repositories.limit(0), recount))
-    return recount
+    counted = catalog.keep("recount", recount)
+    catalog.save("repositories", ops.insert_repositories(catalog.repositories.limit(0), counted))
+    return counted
+
+
+def project_activity_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per project and month: events, pushed commits, developers and newcomers."""
+    catalog = Catalog(spark, root)
+    names = ops.project_repo_names(catalog.projects)
+    # Two aggregations start from these rows.
+    activity = catalog.keep("project_events", feed.project_events(catalog.github_events, ops.project_repos(names)))
+    return ops.project_months(activity, names)
+
+
+def repair_late_contributions(catalog: Catalog, since: dt.datetime) -> DataFrame:
+    """Recount only the stored rows that events landed from ``since`` on have bypassed.
+
+    An event is late if it first landed then, yet happened no later than its row's mark.
+    Writes the next repositories table; all other rows stay as they are.
+    """
+    users, repositories, landed = catalog.users, catalog.repositories, catalog.github_events
+    names = ops.project_repo_names(catalog.projects)
+    moment = instant_literal(since)
+    recent = _events_on_project_repos(landed.filter(F.col("fetched_at") >= moment), names)
+    suspects = catalog.keep("suspects", ops.bypassed_rows(repositories, recent, users))
+    # Later polls of events that had landed before are no news.
+    known = feed.normalize_events(landed.filter(F.col("fetched_at") < moment)).filter("event_ms is not null")
+    late = catalog.keep("late", suspects.join(known.select(F.col("id").alias("event_id")), "event_id", "left_anti"))
+    pairs = late.select(F.col("login").alias("_login"), F.col("repo_name").alias("_repo")).distinct()
+    touched = landed.join(pairs, (F.col("actor.login") == F.col("_login")) & (F.col("repo.name") == F.col("_repo")), "left_semi")
+    recount = ops.recount_contributions(ops.contribution_stats(feed.timed_events(touched)), users, names)
+    repaired = catalog.keep("repaired", ops.repair_rows(repositories, late, recount))
+    catalog.save("repositories", repaired)
+    return repaired.select("user_id", "repo_name", "repo_id", "commits", "first_contribution", "last_contribution", "repaired")

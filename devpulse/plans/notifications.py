@@ -323,3 +323,9 @@ def expand_audience(spark: SparkSession, root: str) -> DataFrame:
 def encode_audience(spark: SparkSession, root: str) -> DataFrame:
     """Each authorised request's tokens as the stored comma-separated text."""
     return aud.encode_audience(expand_audience(spark, root))
+
+
+def notification_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Per notification: its recipients, and how many it reached by inbox or e-mail."""
+    catalog = Catalog(spark, root)
+    return dlv.notification_reach(catalog.notifications, catalog.delivery_states, catalog.users)

@@ -77,8 +77,6 @@ REPOSITORIES = _struct(
 PROJECT_REPOSITORIES = _struct(
     ("project_id", StringType()),
     ("repository_id", StringType()),
-    ("user_id", StringType()),
-    ("repo_name", StringType()),
 )
 
 GITHUB_EVENTS = _struct(
@@ -183,7 +181,7 @@ EMAIL_RECEIPTS = _struct(
 )
 
 # Response bodies of the chain data service.
-DEPLOYMENTS_BODY = _struct(("contracts", ArrayType(_struct(("address", StringType())))))
+DEPLOYMENTS_BODY = _struct(("contracts", ArrayType(StringType())))
 TRANSACTION_BODY = _struct(
     (
         "nativeTransaction",

@@ -32,6 +32,7 @@ def _object(body: Column, schema: StructType) -> Column:
 
 
 def _contracts(body: Column) -> Column:
+    """The listed contracts, each as JSON text, so that an odd one doesn't spoil the list."""
     return _object(body, schemas.DEPLOYMENTS_BODY).getField("contracts")
 
 
@@ -65,7 +66,7 @@ def listed_contracts(responses: DataFrame) -> DataFrame:
         .select("chain_id", "account", F.explode("contracts").alias("contract"), "fetched_at", "response_id")
     )
     return listed.select(
-        "chain_id", "account", F.col("contract.address").alias("address"), "fetched_at", "response_id"
+        "chain_id", "account", F.get_json_object("contract", "$.address").alias("address"), "fetched_at", "response_id"
     ).filter(F.col("address").isNotNull())
 
 

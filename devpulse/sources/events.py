@@ -8,7 +8,7 @@ parse are also set aside as rejects.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devpulse.functions.times import event_millis
@@ -110,3 +110,36 @@ def timed_events(events: DataFrame, repos: DataFrame | None = None) -> DataFrame
         flat = flat.join(repos, "repo_name", "left_semi")
     columns = ["id", "type", "login", "repo_id", "repo_name", "event_ms", "fetched_at"]
     return earliest_per_id(flat, columns).drop("fetched_at")
+
+
+def pushed_commits(payload: Column) -> Column:
+    """The texts under ``sha`` in a push payload's ``commits``; none if it isn't valid JSON."""
+    # As the first of two array elements, a payload followed by anything fails to parse.
+    both = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(",0]")))
+    alone = F.size(F.try_variant_get(both, "$", "array<variant>")) == 2
+    listed = F.when(alone, F.try_variant_get(both, "$[0].commits", "array<variant>"))
+    is_text = lambda item: F.schema_of_variant(F.try_variant_get(item, "$.sha", "variant")) == "STRING"
+    texts = F.transform(listed, lambda item: F.when(is_text(item), F.try_variant_get(item, "$.sha", "string")))
+    return F.coalesce(F.filter(texts, lambda sha: sha != ""), F.array().cast("array<string>"))
+
+
+def project_events(events: DataFrame, repos: DataFrame) -> DataFrame:
+    """Counted events on ``repos`` with their UTC month and pushed commits.
+
+    One row for each event id, from its earliest landing with a parseable time: ``login``,
+    ``repo_name``, ``event_ms``, ``month`` and ``commits``, the commit ids of a push.  Payloads are reduced
+    to those before the feed is shuffled.
+    """
+    millis = event_millis(F.col("created_at"))
+    flat = events.select(
+        "id",
+        F.col("actor.login").alias("login"),
+        F.col("repo.name").alias("repo_name"),
+        millis.alias("event_ms"),
+        F.when(F.col("type") == "PushEvent", pushed_commits(F.col("payload"))).alias("commits"),
+        "fetched_at",
+    ).filter(F.col("event_ms").isNotNull())
+    columns = ["id", "login", "repo_name", "event_ms", "commits", "fetched_at"]
+    picked = earliest_per_id(flat.join(repos, "repo_name", "left_semi"), columns)
+    day = F.expr("(event_ms - pmod(event_ms, 86400000)) div 86400000").try_cast("int")
+    return picked.select("login", "repo_name", "event_ms", F.trunc(F.date_from_unix_date(day), "month").alias("month"), "commits")

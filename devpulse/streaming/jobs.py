@@ -304,7 +304,7 @@ class DispatchStream:
             self.log.write(
                 batch_id,
                 {
-                    "outbox": tick.outbox,
+                    "outbox": tick.outbox.withColumnRenamed("batch", "type"),  # the log has a batch of its own
                     "arrivals": arrived,
                     "delivery_states": dlv.state_changes(states, ticked),
                     "statuses": changed,

@@ -141,7 +141,7 @@ def test_rerun_over_written_state_changes_nothing(spark, scratch):
     assert rows_of(catalog.project_repositories, "project_id", "repository_id") == links_once
     assert [r["id"] for r in catalog.event_rejects.collect()] == ["4"]
     # o/b is listed by p1 and p2; the greater id owns it.
-    assert {r["project_id"] for r in catalog.project_repositories.filter(F.col("repo_name") == "o/b").collect()} == {"p2"}
+    assert {r["project_id"] for r in catalog.project_repositories.join(catalog.repositories.withColumnRenamed("id", "repository_id"), "repository_id").filter(F.col("repo_name") == "o/b").collect()} == {"p2"}
 
 
 def test_time_ordered_batches_equal_one_batch(spark):
@@ -210,7 +210,7 @@ def test_request_leaves_other_state_alone(spark, scratch):
     assert reply == [("ann", "o/a", 4), ("ann", "o/b", 1)]
     assert state == [("u1", "o/a", 4), ("u1", "o/b", 1), ("u2", "o/a", 5)]
     # o/b belongs to the project with the greater id, though only the other was asked for.
-    assert {r["project_id"] for r in catalog.project_repositories.filter(F.col("repo_name") == "o/b").collect()} == {"p2"}
+    assert {r["project_id"] for r in catalog.project_repositories.join(catalog.repositories.withColumnRenamed("id", "repository_id"), "repository_id").filter(F.col("repo_name") == "o/b").collect()} == {"p2"}
     # Without names every project counts, also one that has no name.
     assert state_after("/logins", logins=logins)[0] == [("ann", "o/a", 4), ("ann", "o/b", 1), ("ann", "o/c", 1)]
     # Without logins the project's contributors count: those with a stored row.
