@@ -206,7 +206,44 @@ SELECT p.id AS project_id, p.project_name, coalesce(t.contributors, 0) AS contri
        t.first_contribution, t.last_contribution
 FROM projects p LEFT JOIN totals t ON t.project_id = p.id"""
 
+PROJECT_ACTIVITY_BY_MONTH = f"""WITH {COMMON},
+landed AS (
+  SELECT f.id, f.type, f.login, f.repo_name, f.event_ms, g.payload FROM timed f
+  JOIN (SELECT DISTINCT id, fetched_at, payload FROM github_events) g USING (id, fetched_at)
+),
+activity AS (
+  SELECT n.project_id, CAST(date_trunc('month', make_timestamp(e.event_ms * 1000)) AS DATE) AS month, e.*
+  FROM landed e JOIN names n USING (repo_name)
+),
+since AS (SELECT project_id, login, min(month) AS month FROM activity WHERE login IS NOT NULL GROUP BY ALL),
+newcomers AS (SELECT project_id, month, count(*) AS n FROM since GROUP BY ALL),
+items AS (
+  SELECT project_id, month, unnest(CAST(json_extract(payload, '$.commits') AS JSON[])) AS item FROM activity
+  WHERE type = 'PushEvent' AND CASE WHEN json_valid(payload) THEN json_type(payload, '$.commits') = 'ARRAY' ELSE false END
+),
+pushed AS (
+  SELECT project_id, month, count(DISTINCT json_extract_string(item, '$.sha')) AS n FROM items
+  WHERE json_type(item, '$.sha') = 'VARCHAR' AND json_extract_string(item, '$.sha') <> '' GROUP BY ALL
+)
+SELECT project_id, month, count(*) AS events, coalesce(any_value(p.n), 0) AS commits,
+       count(DISTINCT login) AS developers, coalesce(any_value(w.n), 0) AS new_developers
+FROM activity LEFT JOIN newcomers w USING (project_id, month) LEFT JOIN pushed p USING (project_id, month)
+GROUP BY project_id, month"""
+
+REPAIR_PROJECT_LINKS = f"""WITH {COMMON},
+owner AS (SELECT repo_name, max(project_id) AS project_id FROM names GROUP BY 1),
+wanted AS (SELECT o.project_id, r.id AS repository_id FROM repositories r JOIN owner o USING (repo_name)),
+links AS (SELECT DISTINCT project_id, repository_id FROM project_repositories)
+SELECT project_id, repository_id,
+       CASE WHEN project_id IN (SELECT id FROM projects) AND repository_id IN (SELECT id FROM repositories)
+            THEN 'kept' ELSE 'removed' END AS action
+FROM links
+UNION ALL
+SELECT *, 'added' FROM (SELECT * FROM wanted EXCEPT SELECT * FROM links)"""
+
 SQL = {
+    "project_activity_by_month": PROJECT_ACTIVITY_BY_MONTH,
+    "repair_project_links": REPAIR_PROJECT_LINKS,
     "contributions_by_project": CONTRIBUTIONS_BY_PROJECT,
     "insert_repositories": INSERT_REPOSITORIES,
     "link_project_repositories": LINK_PROJECT_REPOSITORIES,

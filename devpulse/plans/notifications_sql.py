@@ -290,7 +290,30 @@ EXPAND_AUDIENCE = f"WITH {AUDIENCE} SELECT notification_id, pos, token FROM expa
 
 ENCODE_AUDIENCE = f"WITH {AUDIENCE} SELECT notification_id, audience FROM encoded"
 
+NOTIFICATION_REACH = """
+WITH tokens AS (SELECT id AS notification_id, unnest(string_split(audience, ',')) AS token FROM notifications),
+people AS (
+  SELECT DISTINCT t.notification_id, u.id, u.email FROM tokens t JOIN users u
+  ON u.id = coalesce((SELECT x.id FROM users x WHERE x.id = t.token), (SELECT min(x.id) FROM users x WHERE x.email = t.token))
+  WHERE t.token <> ''
+),
+flags AS (
+  SELECT p.notification_id,
+    EXISTS (FROM delivery_states s WHERE s.notification_id = p.notification_id AND s.channel = 'inbox'
+            AND s.audience = p.id AND s.status IN ('sent', 'read')) AS inbox,
+    EXISTS (FROM delivery_states s WHERE s.notification_id = p.notification_id AND s.channel = 'inbox'
+            AND s.audience = p.id AND s.status = 'read') AS read,
+    EXISTS (FROM delivery_states s WHERE s.notification_id = p.notification_id AND s.channel = 'email'
+            AND s.audience = p.email AND s.status IN ('sent', 'read')) AS email
+  FROM people p
+)
+SELECT n.id AS notification_id, n.type, n.creator, count(f.notification_id) AS recipients,
+       count(*) FILTER (f.inbox) AS inbox, count(*) FILTER (f.read) AS read, count(*) FILTER (f.email) AS email,
+       count(*) FILTER (NOT f.inbox AND NOT f.email) AS unreached
+FROM notifications n LEFT JOIN flags f ON f.notification_id = n.id GROUP BY ALL"""
+
 SQL = {
+    "notification_reach": NOTIFICATION_REACH,
     "unsent_notifications": UNSENT_NOTIFICATIONS,
     "explode_audience": EXPLODE_AUDIENCE,
     "resolve_recipients": RESOLVE_RECIPIENTS,
