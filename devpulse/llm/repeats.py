@@ -266,8 +266,9 @@ def spans(docs: DataFrame, finish, schema: str | StructType, buckets: int) -> Da
             later = first[extract[member]] > np.repeat(part[:, 3], many)
             np.maximum.at(best, member[later], np.repeat(part[:, 2], many)[later])
         member = np.flatnonzero(best)
-        # It goes from all documents that hold the suffix's extract.
-        order = np.argsort(which, kind="stable")
+        # It goes from the first documents that hold the suffix's extract; later ones lose it whole.
+        leads = np.flatnonzero(ids == first[which])
+        order = leads[np.argsort(which[leads], kind="stable")]
         begin = np.searchsorted(which[order], np.arange(len(ends) + 1))
         held = begin[extract[member] + 1] - begin[extract[member]]
         at = order[np.arange(held.sum()) + np.repeat(begin[extract[member]] - np.cumsum(held) + held, held)]
