@@ -27,6 +27,41 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+BLOCK_ROWS = 4096
+
+
+def numbered(docs: DataFrame, name: str) -> DataFrame:
+    """Save rows as structs ``doc``, numbered by ``block`` and place ``at`` in it.
+
+    The table is bucketed by block, so ``chosen`` finds its rows without moving them.
+    """
+    spark = docs.sparkSession
+    path = run_dir(spark, name)
+    table = path.rsplit("/", 1)[-1].replace("-", "_")
+    row = F.monotonically_increasing_id()
+    rows = docs.select(row.alias("row"), F.struct("*").alias("doc"))
+    rows = rows.select(F.floor(F.col("row") / BLOCK_ROWS).alias("block"), (F.col("row") % BLOCK_ROWS).cast("int").alias("at"), "doc")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows.write.bucketBy(buckets, "block").option("path", path).saveAsTable(table)
+    saved_rows = spark.table(table)
+    saved_rows.schema  # resolved by now; the files stay when the name goes
+    spark.sql(f"DROP TABLE {table}")
+    return saved_rows
+
+
+def chosen(rows: DataFrame, choices: DataFrame) -> DataFrame:
+    """The ``numbered`` rows that ``choices`` takes, each ``n`` times, with their own columns.
+
+    ``choices`` has ``block, at, n``, at most one for each row.  They are packed into one
+    list a block, which travels to the rows.
+    """
+    every = rows.select("block", "at").join(choices, ["block", "at"], "left")
+    lists = every.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("at", F.coalesce("n", F.lit(0)).cast("int").alias("n")))).alias("_n"))
+    lists = lists.select("block", F.transform("_n", lambda x: x.n).alias("_n"))
+    taken = rows.join(saved(lists, "choices").hint("shuffle_hash"), "block").select("doc", F.get("_n", "at").alias("n")).where("n > 0")
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), "n"))).select("doc.*")
+
+
 def mounted_dir(spark: SparkSession, name: str) -> str:
     """A new folder for files that Python workers open themselves.
 

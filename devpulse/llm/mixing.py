@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from devpulse.llm.common import read, saved
+from devpulse.llm.common import chosen, numbered, read, saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
@@ -156,5 +156,7 @@ def documents_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed(docs: DataFrame) -> DataFrame:
     """The rows that the mix takes, each as often as it is taken, with their own columns."""
-    taken = mix(sized(docs)).where("repeats > 0 and size > 0")
-    return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("repeats").cast("int")))).select("doc.*")
+    rows = numbered(docs, "rows")
+    narrow = sized(rows.select("block", "at", "doc.doc_id", "doc.source", "doc.text")).withColumn("doc", F.struct("doc.block", "doc.at"))
+    taken = mix(saved(narrow, "sizes")).where("repeats > 0 and size > 0")
+    return chosen(rows, taken.select("doc.*", F.col("repeats").alias("n")))

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devpulse.llm.common import components, key_groups, read, saved
+from devpulse.llm.common import BLOCK_ROWS, chosen, components, key_groups, numbered, read, saved
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -140,12 +140,13 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     It is one with the smallest ``doc_id``; a null ``doc_id`` counts as the largest.
     """
     # Numbers tell apart rows that share an id or have none.
-    rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "rows")
-    found = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"), "component_id")
+    rows = numbered(docs, "rows")
+    row = F.col("block") * BLOCK_ROWS + F.col("at")
+    found = near_duplicates(rows.select(row.alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"), "component_id")
     doc_id = F.col("doc.doc_id").cast("long")
-    ranked = rows.select("row", F.struct(doc_id.isNull().alias("none"), doc_id.alias("id"), "row").alias("rank"))
-    kept = found.join(ranked, "row").groupBy("component_id").agg(F.min("rank").alias("first")).select("first.row")
-    return rows.join(saved(kept, "kept"), "row", "left_semi").select("doc.*")
+    ranked = rows.select(row.alias("row"), F.struct(doc_id.isNull().alias("none"), doc_id.alias("id"), "block", "at").alias("rank"))
+    kept = found.join(ranked, "row").groupBy("component_id").agg(F.min("rank").alias("first"))
+    return chosen(rows, kept.select("first.block", "first.at", F.lit(1).alias("n")))
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
