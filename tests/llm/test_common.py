@@ -14,6 +14,6 @@ def test_chosen_rows_stay_in_place(spark):
     expected = sorted(i for i in range(20_000) for _ in range(i % 7 if i % 7 < 3 else 0))
     assert sorted(r.id for r in taken.collect()) == expected
     # The texts' side of the join is read by bucket; only the lists of choices are exchanged.
-    plan = taken._jdf.queryExecution().executedPlan().toString()
+    plan = taken._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert "Bucketed: true" in plan and plan.count("Exchange") == 1
     assert common.chosen(common.numbered(docs.limit(0), "numbered"), choices).count() == 0
