@@ -18,10 +18,14 @@ _EDGE_SPACE = f"^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$"
 _PREFIX = "^" + API_REPO_PREFIX.replace(".", "\\.").replace("/", "\\/")
 
 
+def strip_space(text: Column) -> Column:
+    """``text`` without white space at both ends."""
+    return F.regexp_replace(text, _EDGE_SPACE, "")
+
+
 def clean_repo_name(piece: Column) -> Column:
     """Strip white space from both ends, then remove one leading API prefix."""
-    stripped = F.regexp_replace(piece, _EDGE_SPACE, "")
-    return F.regexp_replace(stripped, _PREFIX, "")
+    return F.regexp_replace(strip_space(piece), _PREFIX, "")
 
 
 def repo_names(listing: Column) -> Column:

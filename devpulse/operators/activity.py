@@ -8,11 +8,14 @@ missing branch gives an empty list, never null.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devpulse import schemas
 from devpulse.functions.json import strict_json
+from devpulse.functions.repos import strip_space
 from devpulse.functions.times import local_millis
 from devpulse.operators.contributions import CONTRIBUTION_FIELDS, sorted_structs
 
@@ -134,3 +137,40 @@ def profile_json(profiles: DataFrame) -> DataFrame:
     return profiles.select(
         "user_id", "login", F.to_json(document, {"ignoreNullFields": "false"}).alias("json")
     )
+
+
+def changed_profiles(earlier: DataFrame, current: DataFrame) -> DataFrame:
+    """Current profiles that differ from the earlier ones, or are new; list order doesn't matter."""
+    lists = ["contributions", "contracts", "badges"]
+    before = earlier.select("user_id", F.struct(*[F.sort_array(c).alias(c) for c in lists]).alias("_before"))
+    now = F.struct(*[F.sort_array(c).alias(c) for c in lists])
+    return current.join(before, "user_id", "left").filter(~now.eqNullSafe(F.col("_before"))).select(*current.columns)
+
+
+def loose_form(value: Column) -> Column:
+    """A login or wallet without outer white space, A to Z in lower case."""
+    return F.translate(strip_space(value), string.ascii_uppercase, string.ascii_lowercase)
+
+
+def near_misses(users: DataFrame, column: str, found: DataFrame) -> DataFrame:
+    """Values of ``found`` that equal a user's ``column`` only in their loose form.
+
+    ``found`` has ``found``; gives ``user_id``, ``registered`` and ``found``.
+    """
+    known = users.filter(F.col(column).isNotNull()).select(F.col("id").alias("user_id"), F.col(column).alias("registered"))
+    strange = found.filter(F.col("found").isNotNull()).distinct().join(known.select(F.col("registered").alias("found")), "found", "left_anti")
+    loose = known.withColumn("_loose", loose_form(F.col("registered"))).filter(F.col("_loose") != "")
+    return strange.withColumn("_loose", loose_form(F.col("found"))).join(loose, "_loose").select("user_id", "registered", "found")
+
+
+def uncredited_activity(users: DataFrame, events: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Events and contracts credited to nobody because a login or wallet is written otherwise."""
+    parts = []
+    done = events.select(F.col("actor.login").alias("found"), "id")
+    deployed = contracts.select(F.col("deployer_address").alias("found"), F.struct("chain_id", "address").alias("id"))
+    for kind, column, rows in (("login", "github_user_name", done), ("wallet", "address", deployed)):
+        missed = near_misses(users, column, rows.select("found"))
+        # Only rows under such a value are counted.
+        lost = rows.join(missed.select("found"), "found", "left_semi").distinct().groupBy("found").agg(F.count(F.lit(1)).alias("lost"))
+        parts.append(missed.join(lost, "found").select(F.lit(kind).alias("kind"), "user_id", "registered", "found", "lost"))
+    return parts[0].unionByName(parts[1])

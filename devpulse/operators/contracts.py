@@ -145,3 +145,27 @@ def multichain_contracts(users: DataFrame, rows: DataFrame, ranks: DataFrame) ->
     wallets = users.filter(F.col("address").isNotNull()).select(F.col("id").alias("user_id"), F.col("address").alias("account"))
     listed = rows.filter(F.col("address").isNotNull()).join(F.broadcast(ranks), "chain_id")
     return wallets.join(listed, "account").select("user_id", "chain_rank", "chain_id", "address", "timestamp")
+
+
+MILLIS_FROM = 100_000_000_000  # smaller timestamps are in seconds
+
+
+def testnet_to_mainnet(contracts: DataFrame) -> DataFrame:
+    """Per month of deployers' first testnet contract: how many went on to mainnet, and how fast.
+
+    ``graduated`` deployers have their first mainnet contract at the same time or later,
+    ``mainnet_before`` earlier.  ``mean_days`` is the graduates' mean time between the two.
+    """
+    millis = F.when(F.col("timestamp") >= MILLIS_FROM, F.col("timestamp")).otherwise(F.col("timestamp") * 1000)
+    on = lambda chain: F.min(F.when(F.col("chain_id") == chain, millis))
+    firsts = contracts.filter(F.col("deployer_address").isNotNull() & F.col("timestamp").isNotNull()).groupBy("deployer_address").agg(
+        on(TESTNET).alias("_test"), on(MAINNET).alias("_main")
+    )
+    wait = F.col("_main") - F.col("_test")
+    month = F.trunc(F.date_from_unix_date(F.floor(F.col("_test") / 86_400_000).cast("int")), "month")
+    return firsts.filter(F.col("_test").isNotNull()).groupBy(month.alias("month")).agg(
+        F.count(F.lit(1)).alias("deployers"),
+        F.count_if(wait >= 0).alias("graduated"),
+        F.count_if(wait < 0).alias("mainnet_before"),
+        F.try_divide(F.sum(F.when(wait >= 0, wait)), F.count_if(wait >= 0) * 86_400_000).alias("mean_days"),
+    )

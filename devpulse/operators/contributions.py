@@ -389,3 +389,28 @@ def repair_rows(repositories: DataFrame, bypassed: DataFrame, recount: DataFrame
     return joined.select(
         "id", "user_id", "repo_name", *[F.when(F.col("repaired"), F.col(f"_right.{c}")).otherwise(F.col(c)).alias(c) for c in fields], "repaired"
     )
+
+
+SPAN_MICROS = 30 * 24 * 3600 * 1_000_000  # one period of a hackathon's afterlife
+
+
+def hackathon_periods(activity: DataFrame, hackathons: DataFrame, projects: DataFrame, names: DataFrame) -> DataFrame:
+    """Per hackathon and 30-day period since its start: events, projects and developers.
+
+    ``activity`` are ``sources.events.project_events`` rows.  A repo that several of a
+    hackathon's projects list counts once.  ``returning`` developers were there in period 0.
+    """
+    started = hackathons.filter(F.col("starts_at").isNotNull()).select(F.col("id").alias("hackathon_id"), F.unix_micros("starts_at").alias("_start"))
+    entered = projects.select(F.col("id").alias("project_id"), "hackathon_id").join(started, "hackathon_id").join(names, "project_id")
+    repos = entered.select("hackathon_id", "_start", "repo_name").distinct()
+    since = F.col("event_ms") * 1000 - F.col("_start")
+    after = activity.join(repos, "repo_name").filter(since >= 0).withColumn("period", F.floor(since / SPAN_MICROS).cast("int"))
+    by_repo = after.groupBy("hackathon_id", "period", "repo_name", "login").agg(F.count(F.lit(1)).alias("events"))
+    people = by_repo.groupBy("hackathon_id", "period", "login").agg(F.sum("events").alias("events"))
+    first = F.min("period").over(Window.partitionBy("hackathon_id", "login"))
+    periods = people.withColumn("_first", first).groupBy("hackathon_id", "period").agg(
+        F.sum("events").alias("events"), F.count("login").alias("developers"), F.count(F.when(F.col("_first") == 0, F.col("login"))).alias("returning")
+    )
+    busy = by_repo.select("hackathon_id", "period", "repo_name").distinct().join(entered, ["hackathon_id", "repo_name"])
+    active = busy.groupBy("hackathon_id", "period").agg(F.count_distinct("project_id").alias("projects"))
+    return periods.join(active, ["hackathon_id", "period"]).select("hackathon_id", "period", "events", "projects", "developers", "returning")

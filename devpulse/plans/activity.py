@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from devpulse.functions.json import json_lines
 from devpulse.operators import activity as ops
 from devpulse.operators import contracts as contract_ops
-from devpulse.plans.contracts import run_contracts
+from devpulse.plans.contracts import compute_contracts, run_contracts
 from devpulse.plans.contributions import covered, run_contributions
 from devpulse.sources.tables import Catalog
 
@@ -71,3 +71,10 @@ def user_badge_rows(spark: SparkSession, root: str) -> DataFrame:
 def normalize_badge_awards(spark: SparkSession, root: str) -> DataFrame:
     """Awards with evidence ids and epoch-millisecond award times."""
     return ops.normalize_badge_awards(Catalog(spark, root).user_badges)
+
+
+def uncredited_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Events and contracts lost to a login or wallet that differs in case or outer spaces only."""
+    catalog = Catalog(spark, root)
+    store = catalog.keep("contracts", compute_contracts(catalog.chain_responses, catalog.contracts).store)
+    return ops.uncredited_activity(catalog.users, catalog.github_events, store)

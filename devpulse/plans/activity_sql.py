@@ -80,7 +80,31 @@ SELECT user_id, login,
        to_json({{'contributionsData': contributions, 'chainData': contracts, 'badgesData': badges}})::VARCHAR AS json
 FROM profiles"""
 
+def _loose(value: str) -> str:
+    space = contributions_sql.WHITE_SPACE
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return f"translate(regexp_replace({value}, '^[{space}]+|[{space}]+$', '', 'g'), '{upper}', '{upper.lower()}')"
+
+
+
+UNCREDITED_ACTIVITY = f"""WITH {contracts_sql.COMMON},
+store AS ({contracts_sql.STREAM_CONTRACTS.removeprefix(f"WITH {contracts_sql.COMMON}")}),
+known AS (
+  SELECT 'login' AS kind, id AS user_id, github_user_name AS registered FROM users
+  UNION ALL SELECT 'wallet', id, address FROM users
+),
+seen AS (
+  SELECT 'login' AS kind, actor.login AS found, count(DISTINCT id) AS lost FROM github_events GROUP BY ALL
+  UNION ALL
+  SELECT 'wallet', deployer_address, count(*) FROM (SELECT DISTINCT deployer_address, chain_id, address FROM store) GROUP BY ALL
+)
+SELECT k.kind, k.user_id, k.registered, s.found, s.lost
+FROM known k JOIN seen s ON s.kind = k.kind AND {_loose("s.found")} = {_loose("k.registered")}
+WHERE {_loose("k.registered")} <> ''
+  AND NOT EXISTS (SELECT 1 FROM known x WHERE x.kind = s.kind AND x.registered = s.found)"""
+
 SQL = {
+    "uncredited_activity": UNCREDITED_ACTIVITY,
     "export_json": EXPORT_JSON,
     "normalize_badge_awards": NORMALIZE_BADGE_AWARDS,
     "badges_by_user": BADGES_BY_USER,

@@ -141,3 +141,9 @@ def union_contracts(spark: SparkSession, root: str) -> DataFrame:
     contracts = catalog.contracts
     state = compute_contracts(catalog.chain_responses, contracts)
     return ops.union_contracts(state.unseen, ops.contracts_by_deployer(contracts, state.accounts))
+
+
+def testnet_to_mainnet(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: deployers that start on testnet, and how many go on to mainnet."""
+    catalog = Catalog(spark, root)
+    return ops.testnet_to_mainnet(compute_contracts(catalog.chain_responses, catalog.contracts).store)

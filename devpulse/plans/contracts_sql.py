@@ -106,7 +106,22 @@ SELECT chain_id, address, deployer_address, timestamp FROM unseen"""
 EXPORT_CONTRACTS_JSON = f"""WITH nested AS ({CONTRACTS_BY_ACCOUNT})
 SELECT account, chain_id, to_json(contracts)::VARCHAR AS json FROM nested"""
 
+TESTNET_TO_MAINNET = f"""WITH {COMMON},
+store AS ({STREAM_CONTRACTS.removeprefix(f"WITH {COMMON}")}),
+times AS (
+  SELECT deployer_address, chain_id, CASE WHEN timestamp >= 100000000000 THEN timestamp ELSE timestamp * 1000 END AS ms
+  FROM store WHERE deployer_address IS NOT NULL AND timestamp IS NOT NULL
+),
+firsts AS (
+  SELECT min(ms) FILTER (chain_id = 43113) AS test, min(ms) FILTER (chain_id = 43114) AS main FROM times GROUP BY deployer_address
+)
+SELECT CAST(date_trunc('month', make_timestamp(test * 1000)) AS DATE) AS month, count(*) AS deployers,
+       count(*) FILTER (main >= test) AS graduated, count(*) FILTER (main < test) AS mainnet_before,
+       sum(main - test) FILTER (main >= test) / nullif(count(*) FILTER (main >= test) * 86400000, 0) AS mean_days
+FROM firsts WHERE test IS NOT NULL GROUP BY 1"""
+
 SQL = {
+    "testnet_to_mainnet": TESTNET_TO_MAINNET,
     "export_contracts_json": EXPORT_CONTRACTS_JSON,
     "ingest_deployments": INGEST_DEPLOYMENTS,
     "ingest_deployment_txs": INGEST_DEPLOYMENT_TXS,

@@ -304,3 +304,12 @@ def repair_late_contributions(catalog: Catalog, since: dt.datetime) -> DataFrame
     repaired = catalog.keep("repaired", ops.repair_rows(repositories, late, recount))
     catalog.save("repositories", repaired)
     return repaired.select("user_id", "repo_name", "repo_id", "commits", "first_contribution", "last_contribution", "repaired")
+
+
+def hackathon_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per hackathon and 30-day period since its start: how many projects and developers go on."""
+    catalog = Catalog(spark, root)
+    names = ops.project_repo_names(catalog.projects)
+    entered = names.join(catalog.projects.filter("hackathon_id is not null").select(F.col("id").alias("project_id")), "project_id", "left_semi")
+    activity = catalog.keep("project_events", feed.project_events(catalog.github_events, ops.project_repos(entered)))
+    return ops.hackathon_periods(activity, catalog.hackathons, catalog.projects, names)

@@ -241,7 +241,25 @@ FROM links
 UNION ALL
 SELECT *, 'added' FROM (SELECT * FROM wanted EXCEPT SELECT * FROM links)"""
 
+HACKATHON_RETENTION = f"""WITH {COMMON},
+entered AS (
+  SELECT h.id AS hackathon_id, epoch_us(h.starts_at) AS start, p.id AS project_id, n.repo_name
+  FROM hackathons h JOIN projects p ON p.hackathon_id = h.id JOIN names n ON n.project_id = p.id
+),
+later AS (
+  SELECT r.hackathon_id, (e.event_ms * 1000 - r.start) // 2592000000000 AS period, e.id, e.login, e.repo_name
+  FROM timed e JOIN (SELECT DISTINCT hackathon_id, start, repo_name FROM entered) r USING (repo_name)
+  WHERE e.event_ms * 1000 >= r.start
+)
+SELECT hackathon_id, period, count(*) AS events,
+  (SELECT count(DISTINCT e.project_id) FROM entered e JOIN later x USING (hackathon_id, repo_name)
+   WHERE x.hackathon_id = l.hackathon_id AND x.period = l.period) AS projects,
+  count(DISTINCT login) AS developers,
+  count(DISTINCT login) FILTER ((hackathon_id, login) IN (SELECT (hackathon_id, login) FROM later WHERE period = 0 AND login IS NOT NULL)) AS returning
+FROM later l GROUP BY hackathon_id, period"""
+
 SQL = {
+    "hackathon_retention": HACKATHON_RETENTION,
     "project_activity_by_month": PROJECT_ACTIVITY_BY_MONTH,
     "repair_project_links": REPAIR_PROJECT_LINKS,
     "contributions_by_project": CONTRIBUTIONS_BY_PROJECT,

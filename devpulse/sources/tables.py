@@ -197,6 +197,10 @@ class Catalog:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def restrict(self, name: str, rows: DataFrame) -> None:
+        """Let this catalog's jobs see only ``rows`` of a stored table."""
+        self._checked[name] = rows
+
     def save_changes(self, name: str, rows: DataFrame, key: list[str]) -> None:
         """Write new rows, one for each ``key``, that replace the table's rows with that key."""
         path = self.work_path(f"{name}-changes")
