@@ -165,14 +165,13 @@ def round_trip(
     run_create_notifications(catalog, now)
     run_until_settled(catalog, now)
     run_mark_read(catalog, receipts_for(catalog.delivery_states))
-    feed = inb.inbox_feed(catalog.delivery_states, catalog.notifications)
-    return inb.user_inbox(catalog.users, feed)
+    return inb.user_inbox(catalog.users, catalog.delivery_states, catalog.notifications)
 
 
 def user_inbox(spark: SparkSession, root: str) -> DataFrame:
     """Each user's inbox: up to 20 delivered items, unread first, newest first."""
     catalog = Catalog(spark, root)
-    return inb.user_inbox(catalog.users, inb.inbox_feed(catalog.delivery_states, catalog.notifications))
+    return inb.user_inbox(catalog.users, catalog.delivery_states, catalog.notifications)
 
 
 def inbox_feed(spark: SparkSession, root: str) -> DataFrame:
