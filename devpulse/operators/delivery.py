@@ -134,6 +134,12 @@ def undeliverable_recipients(channels: DataFrame) -> DataFrame:
     )
 
 
+def unsent_states(states: DataFrame, notifications: DataFrame) -> DataFrame:
+    """States of the notifications still to deliver: all that a tick needs to know."""
+    ids = unsent_notifications(notifications).select(F.col("id").alias("notification_id"))
+    return states.join(ids, "notification_id", "left_semi").select(*states.columns)
+
+
 def settled_keys(states: DataFrame) -> DataFrame:
     return states.filter(F.col("status").isin(SETTLED)).select(*KEY).distinct()
 

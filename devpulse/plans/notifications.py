@@ -101,7 +101,8 @@ def run_tick(catalog: Catalog, now: dt.datetime | None = None, receipts: DataFra
     Only the rows that change are written.
     """
     notifications = catalog.notifications
-    states = catalog.delivery_states
+    # Saved, because several steps look up states; the whole table is read once a tick.
+    states = catalog.keep("unsent_states", dlv.unsent_states(catalog.delivery_states, notifications))
     tick = plan_tick(notifications, states, catalog.users, now, receipts, lambda rows: catalog.keep("deliveries", rows))
     catalog.save("email_outbox", tick.outbox)
     ticked = catalog.keep("ticks", tick.ticked.select(*TICK_COLUMNS))

@@ -288,15 +288,16 @@ class DispatchStream:
     def advance(self, batch: DataFrame, batch_id: int) -> None:
         """Arrivals, one tick, receipts."""
         # Rows that feed several writes are computed once, by reliable checkpoints.
-        notifications, states = self.queue(batch_id), self.states(batch_id)
+        notifications, every = self.queue(batch_id), self.states(batch_id)
         arrived = batch.filter("notification is not null").select("notification.*").dropDuplicates(["id"])
         arrived = arrived.join(notifications.select("id"), "id", "left_anti").select(*schemas.NOTIFICATIONS.fieldNames()).checkpoint()
         notifications = notifications.unionByName(arrived)
+        states = dlv.unsent_states(every, notifications).checkpoint()
         tick = plan_tick(notifications, states, self.users, dt.datetime.now(dt.timezone.utc), keep=lambda rows: rows.checkpoint())
         ticked = tick.ticked.select(*TICK_COLUMNS).checkpoint()
         statuses = dlv.notification_status(dlv.channel_status(ticked, states, tick.unsent))
         changed = dlv.status_changes(notifications, statuses).checkpoint()
-        now = with_changes(states.select(*dlv.KEY), ticked.select(*dlv.KEY), dlv.KEY)
+        now = with_changes(every.select(*dlv.KEY), ticked.select(*dlv.KEY), dlv.KEY)
         held = now.filter(F.col("channel") == dlv.INBOX).select(F.col("audience").alias("user_id"), "notification_id")
         read = batch.filter("receipt is not null").select("receipt.*").join(held, ["user_id", "notification_id"], "left_semi").distinct().checkpoint()
         self.idle = all(rows.isEmpty() for rows in (arrived, ticked, changed, read))
