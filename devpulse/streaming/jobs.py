@@ -18,7 +18,11 @@ batch writes a new attempt that readers ignore once an earlier one committed.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +36,7 @@ from devpulse.operators import delivery as dlv
 from devpulse.operators import inbox
 from devpulse.plans.contributions import compute_contributions
 from devpulse.plans.notifications import TICK_COLUMNS, plan_tick
-from devpulse.session import shared_dir
+from devpulse.session import run_dir, shared_dir
 from devpulse.sources import chain
 from devpulse.sources import events as landing
 from devpulse.sources.tables import read_table, with_changes
@@ -41,6 +45,8 @@ from devpulse.streaming.batchlog import BatchLog
 # Processing-time interval between delivery ticks.
 TICK_INTERVAL = "60 seconds"
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 def read_feed(
     spark: SparkSession, root: str, name: str, files_per_batch: int | None = None, feed: str | None = None
@@ -71,6 +77,22 @@ def _finish(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started here keep their state in RocksDB instead of executor memory."""
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(_STATE_STORE, before)
+
+
+def _read_path(uri: str) -> str:
+    """A file's encoded address as a path to read, with its pattern characters taken literally."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
+
+
 # Event landing ------------------------------------------------------------
 
 
@@ -82,22 +104,32 @@ def stream_ingest_events(
     files_per_batch: int | None = None,
     feed: str | None = None,
 ) -> DataFrame:
-    """Land every available event file, then return all landed events."""
+    """Land every available event file, then return all landed events.
+
+    Spark's state store remembers which ids have landed, on disk and split by id.  A batch
+    therefore reads its own files only, however many events landed before it.  The stream
+    carries ids and file names; the events themselves are read once the new ids are known.
+    """
     log = BatchLog(spark, out)
+    feed_rows = read_feed(spark, root, "github_events", files_per_batch, feed)
+    seen_id = F.struct("id", F.lit(None).cast("string").alias("file"))
+    seen_file = F.struct(F.lit(None).cast("string").alias("id"), F.col("_metadata.file_path").alias("file"))
+    starts_file = F.col("_metadata.row_index") == 0
+    keys = feed_rows.select(F.explode(F.when(starts_file, F.array(seen_id, seen_file)).otherwise(F.array(seen_id))).alias("key"))
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        events = landing.ingest_events(batch)
-        # History is probed with this batch's ids (the small side at run time),
-        # so landed ids are scanned but never shuffled.
-        seen = (
-            log.read_before("events", schemas.LANDED_EVENTS, batch_id)
-            .select("id")
-            .join(events.select("id"), "id", "left_semi")
-        )
-        fresh = events.join(seen, "id", "left_anti")
-        log.write(batch_id, {"events": fresh, "rejects": landing.event_time_rejects(batch)})
-
-    _finish(_run(read_feed(spark, root, "github_events", files_per_batch, feed), land, checkpoint, {"availableNow": True}))
+        path = run_dir(spark, "new-events")
+        batch.write.parquet(path)
+        new = spark.read.schema(batch.schema).parquet(path)
+        files = [_read_path(row.file) for row in new.filter("file is not null").collect()]
+        if files:
+            rows = spark.read.schema(schemas.TABLES["github_events"]).parquet(*files)
+            fresh = landing.ingest_events(rows.join(new.select("id"), "id", "left_semi"))
+            log.write(batch_id, {"events": fresh, "rejects": landing.event_time_rejects(rows)})
+
+    with _state_on_disk(spark):
+        query = _run(keys.select("key.*").dropDuplicates(["id", "file"]), land, checkpoint, {"availableNow": True})
+    _finish(query)
     return log.read("events", schemas.LANDED_EVENTS)
 
 
@@ -151,7 +183,7 @@ def stream_contributions(
 
 # Contract store -------------------------------------------------------------
 
-_LISTINGS = "chain_id bigint, account string, address string, fetched_at timestamp, response_id bigint"
+_LISTED = "chain_id bigint, address string, fetched_at timestamp, response_id bigint"
 _LOOKUPS = (
     "chain_id bigint, address string, "
     "reply struct<fetched_at:timestamp,response_id:bigint,deployer_address:string,timestamp:bigint>"
@@ -168,36 +200,41 @@ def stream_contracts(
 ) -> DataFrame:
     """Keep the contract store current from chain replies; return the final store.
 
-    Listings and usable transaction lookups are kept as they arrive, so a
-    contract is stored as soon as both halves have arrived, in any order.
-    Only contracts whose halves arrived in this batch are considered, and each
-    ``(chain_id, address)`` is appended once, with the latest lookup by then.
+    A contract is stored as soon as a listing and a usable lookup of it have arrived, in
+    any order, with the latest lookup by then.  Halves that still wait for the other are
+    handed from batch to batch; those of stored contracts are dropped.  A batch so reads
+    the waiting halves and the store's keys, not the replies of earlier batches.
     """
     log = BatchLog(spark, out)
     stored = read_table(spark, root, "contracts")
-    listing_schema = spark.createDataFrame([], _LISTINGS).schema
-    tx_schema = spark.createDataFrame([], _LOOKUPS).schema
+    listed_schema = spark.createDataFrame([], _LISTED).schema
+    lookup_schema = spark.createDataFrame([], _LOOKUPS).schema
+    key = ["chain_id", "address"]
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        listings = chain.listed_contracts(batch)
-        txs = chain.usable_lookups(batch)
-        key = ["chain_id", "address"]
-        touched = listings.select(*key).unionByName(txs.select(*key)).distinct()
-        all_listings = log.read_before("listings", listing_schema, batch_id).unionByName(listings)
-        all_txs = log.read_before("txs", tx_schema, batch_id).unionByName(txs)
-        store = stored.select(*contract_ops.CONTRACT_FIELDS).unionByName(
-            log.read_before("appended", schemas.CONTRACTS, batch_id).select(*contract_ops.CONTRACT_FIELDS)
-        )
-        candidates = contract_ops.completed_contracts(
-            all_listings.join(touched, key, "left_semi"), all_txs.join(touched, key, "left_semi")
-        )
-        unseen = contract_ops.unseen_contracts(candidates, store)
-        added = contract_ops.insert_contracts(stored.limit(0), unseen)
+        last = log.last_batch(before=batch_id)
+        store = stored.select(*key).unionByName(log.read_before("appended", schemas.CONTRACTS, batch_id).select(*key))
+
+        def waiting(name: str, schema: StructType, arrived: DataFrame) -> DataFrame:
+            new = arrived.join(store, key, "left_anti").select(*schema.fieldNames())
+            return new if last is None else new.unionByName(log.read_batch(name, schema, last))
+
+        listed = waiting("listed", listed_schema, chain.listed_contracts(batch))
+        first = listed.groupBy(*key).agg(F.min(F.struct("fetched_at", "response_id")).alias("place"))
+        listed = first.select(*key, "place.*").checkpoint()
+        lookups = waiting("lookups", lookup_schema, chain.usable_lookups(batch)).checkpoint()
+        added = contract_ops.insert_contracts(stored.limit(0), contract_ops.completed_contracts(listed, lookups)).checkpoint()
         log.write(
             batch_id,
-            {"listings": listings, "txs": txs, "appended": added, "rejects": chain.ingest_rejects(batch)},
+            {
+                "listed": listed.join(added, key, "left_anti"),
+                "lookups": lookups.join(added, key, "left_anti"),
+                "appended": added,
+                "rejects": chain.ingest_rejects(batch),
+            },
         )
 
+    shared_dir(spark)
     _finish(_run(read_feed(spark, root, "chain_responses", files_per_batch, feed), append, checkpoint, {"availableNow": True}))
     return stored.unionByName(log.read("appended", schemas.CONTRACTS).select(*stored.columns))
 

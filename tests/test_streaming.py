@@ -39,7 +39,7 @@ def test_batch_log_reads_one_committed_attempt(spark, scratch):
 
 
 def test_stream_ingest_events_equals_batch_across_restart(spark, scratch):
-    feed = scratch + "/feed"
+    feed = scratch + "/landed events %41"
     first = [event("1", "ann", "o/a", "100"), event("2", "bob", "o/a", "bad time")]
     second = [event("3", "ann", "o/a", "300"), event("1", "ann", "o/a", "100", fetched="2025-06-03T00:00:00")]
     third = [event("1", "ann", "o/a", "100", fetched="2025-06-05T00:00:00"), event("4", "cy", "o/b", "400")]
@@ -54,6 +54,9 @@ def test_stream_ingest_events_equals_batch_across_restart(spark, scratch):
     assert key(landed, *columns) == key(whole, *columns)
     assert landed.count() == 4
     assert [r["id"] for r in jobs.landed_event_rejects(spark, out).collect()] == ["2"]
+    # In one batch, the earliest landing counts in whichever file it lies.
+    together = jobs.stream_ingest_events(spark, scratch, out + "2", checkpoint + "2", feed=feed)
+    assert key(together, *columns) == key(whole, *columns)
 
 
 def test_stream_contributions_equals_one_batch(spark, scratch):
