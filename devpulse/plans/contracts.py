@@ -129,9 +129,9 @@ def insert_contracts(spark: SparkSession, root: str) -> DataFrame:
     """The next contract store with unseen contracts appended (count checked, written)."""
     catalog = Catalog(spark, root)
     contracts = catalog.contracts
-    state = compute_contracts(catalog.chain_responses, contracts)
-    written = catalog.save("contracts", state.store)
-    ops.verify_appended(spark, written, contracts, state.unseen)
+    unseen = catalog.keep("unseen_contracts", compute_contracts(catalog.chain_responses, contracts).unseen)
+    written = catalog.save("contracts", ops.insert_contracts(contracts, unseen))
+    ops.verify_appended(spark, written, contracts, unseen)
     return written
 
 

@@ -33,6 +33,7 @@ class ContributionState:
     names: DataFrame
     events: DataFrame
     repositories: DataFrame
+    changed: DataFrame  # the rows of ``repositories`` that are new or advanced
     rows: DataFrame
     rejects: DataFrame
 
@@ -56,10 +57,12 @@ def compute_contributions(
     advanced = ops.update_repositories(repositories, deltas)
     new = ops.new_contributions(ops.contribution_stats(events), users, names, repositories)
     next_repositories = ops.insert_repositories(advanced, new)
+    moved = repositories.join(deltas.select(F.col("repository_id").alias("id")), "id", "left_semi")
     return ContributionState(
         names=names,
         events=events,
         repositories=next_repositories,
+        changed=ops.insert_repositories(ops.update_repositories(moved, deltas), new),
         rows=reply_rows(next_repositories, repositories, users, names),
         rejects=feed.event_time_rejects(github_events),
     )

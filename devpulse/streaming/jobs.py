@@ -45,6 +45,9 @@ from devpulse.streaming.batchlog import BatchLog
 # Processing-time interval between delivery ticks.
 TICK_INTERVAL = "60 seconds"
 
+# Contribution streams write the whole table once in so many batches.
+WHOLE_EVERY = 8
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
@@ -150,35 +153,29 @@ def stream_contributions(
 ) -> DataFrame:
     """Advance repositories by each batch of the event feed; return the final table.
 
-    A batch reads the repositories written by the previous batch (the stored
-    table before the first).  Events at or before a row's mark are ignored, so
-    re-polled events in later batches change nothing.
+    A batch writes only the rows that it adds or advances; every ``WHOLE_EVERY``-th batch
+    writes the whole table instead, so that readers never merge many sets of changes.
+    Events at or before a row's mark are ignored, so re-polled events in later batches
+    change nothing.
     """
     log = BatchLog(spark, out)
     users = read_table(spark, root, "users")
     projects = read_table(spark, root, "projects")
 
-    def previous(batch_id: int) -> DataFrame:
-        last = log.last_batch(before=batch_id)
-        if last is None:
-            return read_table(spark, root, "repositories")
-        return log.read_batch("repositories", schemas.REPOSITORIES, last)
+    def state(before: int) -> DataFrame:
+        """The repositories table as it stood before a batch."""
+        whole = before // WHOLE_EVERY * WHOLE_EVERY - 1  # the last batch that wrote all rows
+        start = read_table(spark, root, "repositories") if whole < 0 else log.read_batch("repositories", schemas.REPOSITORIES, whole)
+        return with_changes(start, log.newest("changes", schemas.REPOSITORIES, ["id"], before, after=whole), ["id"])
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        state = compute_contributions(users, projects, previous(batch_id), batch)
-        log.write(
-            batch_id,
-            {
-                "repositories": state.repositories.select(*schemas.REPOSITORIES.fieldNames()),
-                "rejects": state.rejects,
-            },
-        )
+        result = compute_contributions(users, projects, state(batch_id), batch)
+        name, rows = ("changes", result.changed) if (batch_id + 1) % WHOLE_EVERY else ("repositories", result.repositories)
+        log.write(batch_id, {name: rows.select(*schemas.REPOSITORIES.fieldNames()), "rejects": result.rejects})
 
     _finish(_run(read_feed(spark, root, "github_events", files_per_batch, feed), advance, checkpoint, {"availableNow": True}))
     last = log.last_batch()
-    if last is None:
-        return read_table(spark, root, "repositories")
-    return log.read_batch("repositories", schemas.REPOSITORIES, last)
+    return state(0 if last is None else last + 1)
 
 
 # Contract store -------------------------------------------------------------

@@ -59,7 +59,8 @@ def test_stream_ingest_events_equals_batch_across_restart(spark, scratch):
     assert key(together, *columns) == key(whole, *columns)
 
 
-def test_stream_contributions_equals_one_batch(spark, scratch):
+def test_stream_contributions_equals_one_batch(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "WHOLE_EVERY", 2)  # changes, the whole table, changes again
     root = write_tables(
         spark,
         scratch + "/in",
@@ -69,7 +70,8 @@ def test_stream_contributions_equals_one_batch(spark, scratch):
     early = [event(str(i), "ann" if i % 2 else "bob", "o/a" if i % 3 else "o/b", str(100 + i)) for i in range(10)]
     late = [event(str(i), "ann" if i % 2 else "bob", "o/a" if i % 3 else "o/b", str(100 + i)) for i in range(10, 20)]
     land(spark, feed, "github_events", early)
-    land(spark, feed, "github_events", late + early[:3])
+    land(spark, feed, "github_events", late[:5] + early[:3])
+    land(spark, feed, "github_events", late[5:])
     final = jobs.stream_contributions(spark, root, scratch + "/out", scratch + "/checkpoint", files_per_batch=1, feed=feed)
     catalog = Catalog(spark, root)
     whole = compute_contributions(
