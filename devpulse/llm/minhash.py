@@ -21,6 +21,8 @@ SHINGLE_WORDS = 5
 HASHES = 64
 BANDS = 16
 MIN_SIMILARITY = 0.8
+PARTNERS = 3
+BLOCK, OVERLAP = 1024, 256
 EMPTY = np.full(HASHES, 0xFFFFFFFF, np.uint32)
 # h(x) = (a * x + b) >> 32 on 64-bit words is a universal family for 32-bit x.
 MULTIPLY, ADD = np.random.default_rng(5).integers(0, 1 << 63, (2, HASHES, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -120,14 +122,43 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     return in_order(docs).mapInArrow(run, schema)
 
 
+def likest_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pair each node with the likest ones before it in its band, ``node`` and ``other``.
+
+    Rows come sorted by band.  A row sees those before it in its block of rows and the
+    end of the block before.
+    """
+    held = None
+    for batch in batches:
+        for at in range(0, batch.num_rows, BLOCK - OVERLAP):
+            rows = batch.slice(at, BLOCK - OVERLAP)
+            prints = rows.column("print").flatten().to_numpy().reshape(-1, HASHES)
+            new = [rows.column(c).to_numpy() for c in ("band", "node")] + [prints]
+            known = 0 if held is None else len(held[0])
+            band, node, prints = new if held is None else [np.concatenate(both) for both in zip(held, new)]
+            equal = np.zeros((len(band) - known, len(band)), np.int16)
+            for column in np.ascontiguousarray(prints.T):
+                equal += column[known:, None] == column
+            place = np.arange(len(band))
+            equal[(band[known:, None] != band) | (place[known:, None] <= place)] = 0
+            for _ in range(PARTNERS):
+                best = equal.argmax(axis=1)
+                line = np.arange(len(best))
+                found = equal[line, best] > 0
+                equal[line, best] = 0
+                yield pa.RecordBatch.from_arrays([pa.array(node[known:][found]), pa.array(node[best[found]])], ["node", "other"])
+            held = [x[-OVERLAP:] for x in (band, node, prints)]
+
+
 def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """``doc_id`` and ``component_id``, the smallest id reachable over verified similar texts.
 
     Documents with equal fingerprints are one node.  Nodes that share one of 16 bands of
-    their fingerprint are paired with the band's smallest node and with their neighbour
-    in fingerprint order, so a band shared by very many texts gives two pairs a text, not
-    all of them.  The Jaccard similarity of each pair's shingles is then computed exactly.
-    Null texts count as empty.
+    their fingerprint are compared by their fingerprints in blocks.  Each is paired with the
+    band's smallest node and with the ``PARTNERS`` likest ones before it, so a band shared by
+    very many texts gives a few pairs a text, not all of them.  The Jaccard similarity of each
+    pair's shingles is then computed exactly.  Null texts count as empty, repeated rows get
+    the same component, and rows with a null ``doc_id`` link nothing.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,12 +172,17 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
     key = F.struct(F.xxhash64("print").alias("x"), F.xxhash64(F.lit(1), "print").alias("y")).alias("twin")
     nodes = saved(prints.groupBy(key).agg(F.min("doc_id").alias("node"), F.first("print").alias("print"), F.first("shingles").alias("shingles")), "nodes")
     width = HASHES // BANDS
-    bands = F.array(*[F.xxhash64(F.lit(i), F.slice("print", i * width + 1, width)) for i in range(BANDS)])
-    banded = saved(nodes.where("node is not null").select(F.explode(bands).alias("band"), "node", F.xxhash64("print").alias("place")), "bands")
+    bands = [F.xxhash64(F.lit(i), F.slice("print", i * width + 1, width)) for i in range(BANDS)]
+    # A band's nodes are put in the order of the next two bands, so that like ones are close.
+    places = F.array(*[F.struct(*[bands[(i + n) % BANDS].alias(c) for n, c in enumerate(("band", "next", "after"))]) for i in range(BANDS)])
+    banded = saved(nodes.where("node is not null").select(F.explode(places).alias("place"), "node").select("place.*", "node"), "bands")
     lowest = saved(banded.groupBy("band").agg(F.min("node").alias("other"), F.count("*").alias("n")).where("n > 1"), "lowest")
-    shared = banded.join(lowest, "band")
-    beside = shared.withColumn("other", F.lag("node").over(Window.partitionBy("band").orderBy("place")))
-    pairs = saved(shared.select("node", "other").union(beside.select("node", "other")).where("node <> other").distinct(), "pairs")
+    shared = saved(banded.join(lowest, "band"), "shared")
+    order = ["band", "next", "after", "node"]
+    # Ranges of the order, not bands, are dealt to tasks, so a very common band is split.
+    dealt = shared.join(nodes.select("node", "print"), "node").repartitionByRange(*order).sortWithinPartitions(*order)
+    close = dealt.select("band", "node", "print").mapInArrow(likest_before, "node long, other long")
+    pairs = saved(shared.select("node", "other").union(close).where("node <> other").distinct(), "pairs")
     sets = nodes.select("node", "shingles")
     both = pairs.join(sets, "node").join(sets.select(F.col("node").alias("other"), F.col("shingles").alias("others")), "other")
     common = F.size(F.array_intersect("shingles", "others"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 from graphs import connected
@@ -95,6 +96,37 @@ def test_minhash_near_duplicates(spark, odd_docs):
     assert got == connected(rows, alike)
 
 
+def test_partners_are_found_across_blocks(monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK", 8)
+    monkeypatch.setattr(minhash, "OVERLAP", 3)
+    bands, nodes = np.repeat([5, 6, 9], [1, 20, 9]), np.arange(30)
+    prints = np.tile(np.arange(minhash.HASHES, dtype=np.int32), (30, 1))
+    prints[:, :20] = nodes[:, None]  # 44 of 64 entries are equal
+    table = pa.table({"band": bands, "node": nodes, "print": pa.array(list(prints), pa.list_(pa.int32()))})
+    pairs = [tuple(r.values()) for b in minhash.likest_before(iter(table.to_batches(max_chunksize=13))) for r in b.to_pylist()]
+    assert all(bands[a] == bands[b] and b < a for a, b in pairs) and len(set(pairs)) == len(pairs)
+    assert {a for a, _ in pairs} == set(range(30)) - {0, 1, 21}  # all but the first of each band
+
+
+def test_minhash_links_texts_that_share_a_template(spark):
+    # Made-up letters: one long template, each with a few to many words of its own.
+    rng = np.random.default_rng(8)
+    texts = []
+    for i in range(400):
+        words = [f"w{n}" for n in range(300)]
+        for at in rng.choice(300, rng.integers(3, 10), replace=False):
+            words[at] = f"own{i}x{at}"
+        texts.append((i, " ".join(words)))
+    sets = [set(minhash.shingles(t).tolist()) for _, t in texts]
+    alike = [(a, b) for a in range(400) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    got = {r.doc_id: r.component_id for r in minhash.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    together = np.mean([got[a] == got[b] for a, b in alike])
+    assert len(alike) > 300 and together > 0.95
+    # Nothing is joined that no chain of similar texts joins.
+    want = connected(range(400), alike)
+    assert all(want[i] == want[c] for i, c in got.items())
+
+
 def plain_links(rows, least=0.93):
     """All pairs of usable vectors with equal labels."""
     ok = [(i, np.array(v, float), label) for i, v, label in rows if v and label is not None and None not in v and np.isfinite(v).all() and any(v)]
