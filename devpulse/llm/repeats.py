@@ -161,6 +161,15 @@ def texts_of(table: pa.Table) -> list[np.ndarray]:
     return [np.frombuffer((x.as_py() or "").encode(), np.uint8) for x in table.column("text")]
 
 
+def in_order(table: pa.Table) -> pa.Table:
+    """A chunk's rows in one fixed order; each shuffle read may bring them in another.
+
+    Steps name documents by their place, so all of them need the same order.  Rows that
+    tie have the same id and text, and lose the same passages.
+    """
+    return table.sort_by([("id", "ascending"), ("text", "ascending")])
+
+
 def press(values: np.ndarray) -> bytes:
     """An array for the shuffle: equal bytes of all values side by side, compressed."""
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T
@@ -223,6 +232,7 @@ def spans(docs: DataFrame, finish, schema: str | StructType, buckets: int) -> Da
     def send_extracts(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(table) or not len(answers):
             return extracts.empty_table()
+        table = in_order(table)
         texts = texts_of(table)
         doc, at, hashes, head, _ = distinct(table)
         answers = answers.sort_by("bucket")
@@ -284,7 +294,7 @@ def spans(docs: DataFrame, finish, schema: str | StructType, buckets: int) -> Da
     def hand_over(table: pa.Table, found: pa.Table) -> pa.Table:
         doc, begin, end = (np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in found.column(c)] or [np.zeros(0, np.int64)]) for c in ("docs", "begins", "ends"))
         order = np.lexsort((begin, doc))
-        return finish(table, *merge(doc[order], begin[order], end[order]))
+        return finish(in_order(table), *merge(doc[order], begin[order], end[order]))
 
     extracts = pa.schema([("bucket", pa.int32()), ("chunk", pa.int32()), *[(n, pa.binary()) for n in ("extracts", "lengths", "which", "doc", "ids", "start")]])
     # The same exchange of the texts feeds all three steps that read them.

@@ -56,6 +56,26 @@ def test_removals_of_two_letter_texts(spark):
     check(spark, rows)
 
 
+def test_removals_when_each_read_brings_rows_in_another_order(spark):
+    rng = np.random.default_rng(2)
+    say = lambda n: "".join(rng.choice(list("abcdefgh"), n))
+    passages = [say(80) for _ in range(20)]
+    rows = [(i, say(i % 50) + passages[i % 20] + say(30)) for i in range(200)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+
+    def shuffled(batches):
+        for batch in batches:
+            yield batch.take(np.random.default_rng().permutation(batch.num_rows))
+
+    reuse = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", "false")  # so that each step reads the rows anew
+    try:
+        got = repeats.removals(frame.mapInArrow(shuffled, frame.schema)).drop("spans").collect()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+    assert sorted(map(tuple, got)) == plain_removals([(i, t.encode()) for i, t in rows])
+
+
 def test_removals_of_empty_table(spark, odd_docs):
     assert repeats.removals(odd_docs.limit(0)).count() == 0
 
