@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from builders import notification, state, user, write_tables
 from devpulse.plans.notifications import run_tick, run_until_settled
@@ -92,6 +93,25 @@ def test_settled_deliveries_are_never_resent(spark, scratch):
     assert status_of(catalog, 1) == "retry"
 
 
+def test_a_tick_writes_statuses_without_the_texts_of_audiences(spark, scratch):
+    queue = [notification(1, "ann"), notification(2, " ann"), notification(3, "ann", status="sent")]
+    catalog = catalog_with(spark, scratch, queue)
+    before = {r["id"]: r.asDict() for r in catalog.notifications.collect()}
+    run_tick(catalog, START)
+    run_tick(catalog, START + dt.timedelta(days=1))
+    written = {path.parent for path in Path(scratch, "store").rglob("*.parquet") if path.is_file()}
+    assert written and not any("creator" in spark.read.parquet(str(path)).columns for path in written)
+    statuses = {1: "sent", 2: "retry", 3: "sent"}
+    assert {r["id"]: r.asDict() for r in catalog.notifications.collect()} == {i: before[i] | {"status": s} for i, s in statuses.items()}
+
+
+def test_queued_rows_that_share_an_id_become_one(spark, scratch):
+    catalog = catalog_with(spark, scratch, [notification(1, " ann"), notification(1, " ann"), notification(2, " ann")])
+    for day, status in enumerate(["retry", "retry", "error"]):
+        run_tick(catalog, START + dt.timedelta(days=day))
+        assert sorted((r["id"], r["status"]) for r in catalog.notifications.collect()) == [(1, status), (2, status)]
+
+
 def test_duplicate_state_rows_are_replaced_by_one(spark, scratch):
     catalog = catalog_with(
         spark,
